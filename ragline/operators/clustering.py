@@ -33,6 +33,8 @@ MAX_CENTROIDS = 100_000
 # Above this many (centroid x dimension) terms, the NumPy assignment beats generated code.
 EXPR_MAX_TERMS = 16
 DEFAULT_TOLERANCE = 1e-6
+# Safety cap for runs meant to go on until they settle; Lloyd's iteration always settles in finitely many rounds.
+CONVERGE_MAX_ROUNDS = 1000
 
 
 @dataclass(frozen=True)
@@ -435,3 +437,43 @@ def kmeans_converge(
     """Label every point with the assignment of the round in which the run settles."""
     run = lloyd(points, seeds, max_rounds=max_rounds, tol=tol, early_stop=True, features=features, strategy=strategy)
     return assign_nearest(points, run.labelling, features, strategy), run
+
+
+def hash_sample(points: DataFrame, row_id: str, fraction: float, seed: int = 0) -> DataFrame:
+    """A Bernoulli sample decided by a hash of ``row_id``: the same rows on every re-execution."""
+    if not 0 < fraction <= 1:
+        raise ValueError("fraction must be in (0, 1]")
+    scale = 1_000_000
+    return points.where(F.pmod(F.xxhash64(F.col(row_id), F.lit(seed)), F.lit(scale)) < int(fraction * scale))
+
+
+def random_centroids(points: DataFrame, k: int, seed: int = 0, features: str = "features") -> Centroids:
+    """``k`` distinct points chosen at random, numbered 0 to k-1.
+
+    Ranks points by a seeded hash and keeps the first ``2k``: each task keeps
+    its own top rows and only those reach the driver, so the table is never
+    sorted as a whole. Fewer than ``k`` centroids come back only if the
+    points hold fewer distinct values.
+    """
+    if k < 1:
+        raise ValueError("k must be at least 1")
+    want = 2 * k
+    while True:
+        rows = (
+            points.select(features)
+            .orderBy(F.xxhash64(F.col(features), F.lit(seed)), F.col(features))
+            .limit(want)
+            .collect()
+        )
+        chosen: list[list[float]] = []
+        seen = set()
+        for r in rows:
+            vec = tuple(float(v) for v in r[features])
+            if vec not in seen:
+                seen.add(vec)
+                chosen.append(list(vec))
+            if len(chosen) == k:
+                break
+        if len(chosen) == k or len(rows) < want:
+            return Centroids.from_mapping(dict(enumerate(chosen)))
+        want *= 4
