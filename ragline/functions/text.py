@@ -51,6 +51,22 @@ def first_in(fields: ColumnOrName, words: Sequence[str]) -> Column:
     return F.get(F.filter(_col(fields), lambda x: x.isin(words)), 0)
 
 
+def first_in_line(line: ColumnOrName, words: Sequence[str], sep: str = ",") -> Column:
+    """The leftmost field of ``line`` that exactly equals one of ``words``, else null.
+
+    Same answer as ``first_in(split_fields(line, sep), words)`` for non-empty
+    words, but one generated regular-expression scan instead of building an
+    array of fields for every row.
+    """
+    words = [w for w in words if w]
+    if not words:
+        return F.lit(None).cast("string")
+    q = _quote(sep)
+    alternatives = "|".join(_quote(w) for w in words)
+    found = F.regexp_extract(_col(line), f"(?:^|{q})({alternatives})(?={q}|\\z)", 1)
+    return F.when(found != F.lit(""), found)
+
+
 def position_in(fields: ColumnOrName, words: Sequence[str]) -> Column:
     """0-based position of the leftmost element of ``fields`` found in ``words``, else null."""
     words = list(words)

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from ragline.functions.text import ColumnOrName, _col
 
 # Plain decimal spellings: integers, decimals with optional fraction, and exponents.
-DECIMAL_RE = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
+DECIMAL_BODY = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+DECIMAL_RE = "^" + DECIMAL_BODY + r"\z"
 # Textual non-finite values that parse as numbers but can never be coordinates.
 NON_FINITE_WORD_RE = r"^[+-]?(?:NaN|Infinity)\z"
 # Integer spellings for 64-bit coordinates.
-INTEGER_RE = r"^[+-]?[0-9]+\z"
+INTEGER_BODY = r"[+-]?[0-9]+"
+INTEGER_RE = "^" + INTEGER_BODY + r"\z"
 
 
 def coordinate_tokens(tokens: ColumnOrName, labelled: bool) -> Column:
@@ -47,6 +49,27 @@ def token_problem(coords: ColumnOrName, dtype: str) -> Column:
     return F.when(not_number, F.lit("not_a_number")).when(non_finite, F.lit("non_finite"))
 
 
+def line_pattern(dims: int, dtype: str, labelled: bool) -> str:
+    """A regular expression a well-formed point line (trailing spaces removed) matches in full."""
+    num = INTEGER_BODY if dtype == "bigint" else DECIMAL_BODY
+    if labelled:
+        return f"^(?:{num} ){{{dims}}}[^ ]+\\z"
+    return f"^{num}(?: {num}){{{dims - 1}}}\\z"
+
+
+def poison(values: Sequence[Column]) -> Column:
+    """Null if any value is null, NaN if any is NaN or infinite, else 0.
+
+    An unrolled sum of ``value * 0`` that stays in generated code, used to
+    test a whole vector for finiteness in one expression.
+    """
+    total = None
+    for v in values:
+        term = v * F.lit(0)
+        total = term if total is None else total + term
+    return total
+
+
 def parse_vector(coords: ColumnOrName, dtype: str) -> Column:
     """Cast validated coordinate tokens to ``array<dtype>``."""
     return _col(coords).cast(f"array<{dtype}>")

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ragline.functions.vectors import squared_distance
+from ragline.functions.vectors import poison, squared_distance
 from ragline.sources.lines import require
 
 # Upper bound on the number of centroids shipped to tasks; they are held in memory by every task.
@@ -102,11 +102,8 @@ def collect_centroids(
 def require_vectors(points: DataFrame, dims: int, features: str = "features") -> DataFrame:
     """Fail the job on a null, non-finite or wrongly sized coordinate vector."""
     vec = F.col(features)
-    bad = (
-        vec.isNull()
-        | (F.size(vec) != dims)
-        | F.exists(vec, lambda x: x.isNull() | F.isnan(x.cast("double")) | (F.abs(x.cast("double")) == float("inf")))
-    )
+    values = [F.get(vec, i).cast("double") for i in range(dims)]
+    bad = vec.isNull() | (F.size(vec) != dims) | F.coalesce(F.isnan(poison(values)), F.lit(True))
     return require(
         points,
         F.when(bad, F.lit("bad vector")),
@@ -303,14 +300,34 @@ def _one_round(
     validate: bool,
 ) -> tuple[dict[int, list[float]], dict[int, int], dict[int, float]]:
     assigned = assign_nearest(points, centroids, features, strategy, validate)
-    sums = cluster_sums(assigned, centroids.dims, features)
-    rows = cluster_means(sums).join(sums.select("cluster_id", "sse"), "cluster_id").collect()
-    new = {r["cluster_id"]: list(r["centroid"]) for r in rows}
+    # One hash aggregation written as SQL text: a handful of calls into the JVM
+    # per round instead of several per dimension.
+    sums = [F.expr(f"sum(`{features}`[{i}]) AS _s{i}") for i in range(centroids.dims)]
+    rows = (
+        assigned.groupBy("cluster_id")
+        .agg(*sums, F.expr("count(1) AS n"), F.expr("sum(sq_distance) AS sse"))
+        .collect()
+    )
+    # Means as float(sum) / n: the sum is rounded to a double once, then divided.
+    new = {r["cluster_id"]: [float(r[f"_s{i}"]) / r["n"] for i in range(centroids.dims)] for r in rows}
     counts = {r["cluster_id"]: r["n"] for r in rows}
     errors = {r["cluster_id"]: r["sse"] for r in rows}
     return new, counts, errors
 
 
+def _spread(points: DataFrame) -> DataFrame:
+    """Spread points read in fewer splits than the cluster has task slots.
+
+    Every round runs one task per cached partition, so a handful of large
+    input splits would leave most executors idle for the whole run. Inputs
+    already split wider than the cluster are left as they are.
+    """
+    slots = points.sparkSession.sparkContext.defaultParallelism
+    if points.rdd.getNumPartitions() < slots:
+        return points.repartition(slots)
+    return points
+
+
 def lloyd(
     points: DataFrame,
     seeds: Centroids,
@@ -338,7 +355,7 @@ def lloyd(
     """
     if max_rounds < 1:
         raise ValueError("max_rounds must be at least 1")
-    cached = require_vectors(points.select(features), seeds.dims, features).persist(
+    cached = _spread(require_vectors(points.select(features), seeds.dims, features)).persist(
         StorageLevel.MEMORY_AND_DISK
     )
     run = KMeansRun()

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ragline.functions.text import split_fields
-from ragline.functions.vectors import coordinate_tokens, parse_vector, token_problem
+from ragline.functions.vectors import coordinate_tokens, line_pattern, parse_vector, poison, token_problem
 
 
 def read_text_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -172,20 +172,24 @@ def scan_points(
     """
     if dims is None:
         dims = _point_dims(df, line, labelled)
-    tokens = split_fields(line, " ")
-    staged = df.select(*keep, F.col(line).alias("_line"), tokens.alias("_tokens"))
-    checked = require(
-        staged,
-        point_problem("_line", dtype, labelled, dims),
-        F.concat(
-            F.lit("malformed point line ("),
-            point_problem("_line", dtype, labelled, dims),
-            F.lit("): "),
-            F.col("_line"),
-        ),
+    if not dims:
+        raise ValueError("points need at least one coordinate")
+    stripped = F.regexp_replace(F.col(line), " +\\z", "")
+    staged = df.select(*keep, F.col(line).alias("_line"), F.split(stripped, " ", -1).alias("_tokens"))
+    values = [F.get("_tokens", i).try_cast(dtype) for i in range(dims)]
+    well_formed = F.regexp_replace("_line", " +\\z", "").rlike(line_pattern(dims, dtype, labelled))
+    if dtype == "bigint":
+        broken = ~well_formed | poison(values).isNull()
+    else:
+        broken = ~well_formed | F.coalesce(F.isnan(poison(values)), F.lit(True))
+    problem = point_problem("_line", dtype, labelled, dims)
+    checked = staged.where(
+        F.when(
+            broken,
+            F.raise_error(F.concat(F.lit("malformed point line ("), F.coalesce(problem, F.lit("non_finite")), F.lit("): "), F.col("_line"))),
+        ).otherwise(F.lit(True))
     )
-    coords = coordinate_tokens("_tokens", labelled)
-    out = [*keep, parse_vector(coords, dtype).alias(features)]
+    out = [*keep, F.array(*[F.get("_tokens", i).cast(dtype) for i in range(dims)]).alias(features)]
     if labelled:
         out.append(F.element_at("_tokens", -1).alias("label"))
     return checked.select(*out)

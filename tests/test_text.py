@@ -50,3 +50,21 @@ def test_batch_date_needs_an_exact_path_segment(spark):
     got = [r["d"] for r in df.select(batch_date("p").alias("d")).collect()]
     assert str(got[0]) == "2026-01-05"
     assert got[1:] == [None, None, None]
+
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from ragline.functions.text import first_in_line
+
+# Invented field values: vocabulary words, near misses and separators.
+_pieces = st.sampled_from(["Male", "Female", "male", " Male", "Male ", "", "unknown", "x", '"Lee', 'Bo"', "Non-Binary", "Non"])
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.lists(_pieces, max_size=6).map(",".join), min_size=1, max_size=20))
+def test_key_from_line_equals_key_from_fields(spark, lines):
+    words = ["Male", "Female", "unknown", "Non-Binary"]
+    df = spark.createDataFrame([(line,) for line in lines], "line string")
+    got = df.select(first_in_line("line", words).alias("a"), first_in(split_fields("line"), words).alias("b")).collect()
+    assert all(r["a"] == r["b"] for r in got)
