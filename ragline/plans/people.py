@@ -345,3 +345,22 @@ def write_partitioned_by_date(rows: DataFrame, target: str) -> None:
         .partitionBy("batch_date")
         .parquet(target)
     )
+
+
+def enriched_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every delivered person line with its key and last payload (either may be null)."""
+    fact = keyed_facts(spark, base_dir).select("file_path", "line_no", "rec_id", "arrived_at", "line", "key")
+    return lookup_left(fact, vocabulary_codes(spark, base_dir), small=True)
+
+
+def enriched_lines_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """An enriched table keyed by file line, merged one arrival day at a time; the latest delivery wins."""
+    from ragline.operators.merge import merge_batch, merged_table
+
+    target = fresh_dir(spark, "enriched_by_line")
+    rows = enriched_deliveries(spark, base_dir).withColumn("_day", _utc_day(F.col("arrived_at")))
+    days = [r["_day"] for r in rows.select("_day").distinct().orderBy("_day").collect()]
+    for day in days:
+        merge_batch(spark, target, rows.where(F.col("_day") == F.lit(day)).drop("_day"), day.isoformat())
+    return merged_table(spark, target).select("file_path", "line_no", "rec_id", "line", "key", "payload")
+

@@ -114,3 +114,32 @@ def test_odd_embeddings_with_null_vectors_fail(spark, data_root):
 
     with pytest.raises(Exception):
         embeddings.embedding_kmeans_fixed_labels(spark, f"{data_root}/odd").collect()
+
+
+def test_rerunning_a_merged_batch_changes_nothing(spark, sf001, scratch):
+    from ragline.operators.merge import merge_batch, merged_table
+
+    rows = people.enriched_deliveries(spark, sf001)
+    first = rows.where(F.col("rec_id") % 2 == 0)
+    assert merge_batch(spark, scratch, first, "a")
+    before = Counter(tuple(r) for r in merged_table(spark, scratch).collect())
+    assert not merge_batch(spark, scratch, first, "a")
+    assert Counter(tuple(r) for r in merged_table(spark, scratch).collect()) == before
+    assert merge_batch(spark, scratch, rows, "b")
+    assert merged_table(spark, scratch).count() == rows.select("file_path", "line_no").distinct().count()
+
+
+def test_lookup_change_touches_only_changed_keys(spark):
+    from ragline.operators.keys import GENDER_WORDS
+    from ragline.operators.merge import apply_changes, payload_changes
+
+    # Invented records and codes.
+    facts = spark.createDataFrame([(1, "a,Male", "Male"), (2, "b,Female", "Female"), (3, "c,unknown", "unknown")], "rec_id bigint, line string, key string")
+    old = spark.createDataFrame([(0, "Male", "M"), (1, "Female", "F")], "ord bigint, key string, payload string")
+    new = spark.createDataFrame([(0, "Male", "M2"), (1, "Female", "F"), (2, "unknown", "U")], "ord bigint, key string, payload string")
+    changes = payload_changes(facts, old, new, GENDER_WORDS)
+    got = {r["rec_id"]: (r["old_payload"], r["new_payload"]) for r in changes.collect()}
+    assert got == {1: ("M", "M2"), 3: (None, "U")}
+    enriched = spark.createDataFrame([(1, "a,Male", "Male", "M"), (2, "b,Female", "Female", "F")], "rec_id bigint, line string, key string, payload string")
+    after = {r["rec_id"]: r["payload"] for r in apply_changes(enriched, changes).collect()}
+    assert after == {1: "M2", 2: "F", 3: "U"}
