@@ -3,7 +3,6 @@ from collections import Counter
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from ragline.operators.joins import (
     _salted_join,
@@ -16,7 +15,7 @@ from ragline.operators.joins import (
     last_per_key,
     lookup_left,
 )
-from ragline.operators.keys import GENDER_WORDS, extract_key, filter_keyed
+from ragline.operators.keys import extract_key, filter_keyed
 from ragline.sources.lines import scan_lookup, scan_tagged, with_fields
 
 # Invented person records and codes covering quoting, case, spacing and repeats.
@@ -159,7 +158,6 @@ def test_join_laws(spark, lines, codes):
     assert lookup_left(extract_key(fact), lookup).count() == len(lines)
     if len({k for k, _ in codes}) == len(codes):
         assert payloads(join_broadcast(keyed, lookup)) == smj
-    vocab_lookup = lookup.where(F.col("key").isin(list(GENDER_WORDS)))
-    if {r["key"] for r in vocab_lookup.collect()} == {r["key"] for r in lookup.collect()}:
-        any_field = payloads(join_any_field(fact.select("rec_id", "fields"), lookup, row_id="rec_id"))
-        assert any_field == payloads(join_broadcast(keyed, lookup))
+    lookup_keys = sorted({r["key"] for r in lookup.collect()})
+    any_field = payloads(join_any_field(fact.select("rec_id", "fields"), lookup, row_id="rec_id"))
+    assert any_field == payloads(join_broadcast(filter_keyed(fact, lookup_keys), lookup))
