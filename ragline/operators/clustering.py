@@ -234,6 +234,12 @@ def cluster_means(sums: DataFrame) -> DataFrame:
     )
 
 
+def kmeans_step(points: DataFrame, centroids: Centroids, features: str = "features", strategy: str = "auto") -> DataFrame:
+    """One Lloyd update as a DataFrame: ``cluster_id, centroid, n`` for every cluster that got points."""
+    assigned = assign_nearest(points, centroids, features, strategy)
+    return cluster_means(cluster_sums(assigned, centroids.dims, features))
+
+
 def centroid_shift(old: DataFrame, new: DataFrame, tol: float = DEFAULT_TOLERANCE) -> DataFrame:
     """Euclidean movement of each old centroid; a vanished one has null shift and is not converged."""
     moved = old.alias("o").join(new.alias("n"), "cluster_id", "left")

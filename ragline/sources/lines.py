@@ -84,6 +84,35 @@ def scan_tagged(
     return bag.withColumn(tag, expr).where(F.col(tag).isNotNull())
 
 
+def scan_tagged_files(
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    rules: Sequence[tuple[str, str]],
+) -> DataFrame:
+    """Read text files as one bag of ``file_path, ord, line, tag``, tagged by path."""
+    return scan_tagged([read_text_lines(spark, paths)], rules)
+
+
+def read_point_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Point text files as ``point_id, file_path, line``; the id is unique for one read of the files."""
+    lines = read_text_lines(spark, paths)
+    return lines.select(F.col("ord.row").alias("point_id"), "file_path", "line")
+
+
+def read_seed_lines(spark: SparkSession, path: str) -> DataFrame:
+    """A seed or snapshot text file as ``line_no, file_path, line`` in file order.
+
+    Numbering needs one ordered pass, so this is meant for seed files, which
+    hold one line per centroid.
+    """
+    from pyspark.sql import Window
+
+    lines = read_text_lines(spark, path)
+    return lines.select(
+        (F.row_number().over(Window.orderBy("ord")) - 1).cast("bigint").alias("line_no"), "file_path", "line"
+    )
+
+
 def scan_lookup(
     df: DataFrame,
     sep: str = ",",

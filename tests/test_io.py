@@ -82,3 +82,35 @@ def test_publish_is_all_or_nothing(spark, scratch):
     assert spark.read.text(target).count() == 100
     with pytest.raises(FileExistsError):
         publish(spark, target, lambda p: df.write.text(p))
+
+
+def test_kmeans_job_from_text_files_to_text_files(spark, scratch):
+    from ragline.plans import jobs
+    from ragline.sources.lines import read_point_lines, read_seed_lines
+
+    blobs = ["0 0 a", "0 2 a", "2 0 a", "2 2 a", "10 10 b", "10 12 b", "12 10 b", "12 12 b"]
+    spark.createDataFrame([(line,) for line in blobs], "value string").coalesce(1).write.text(f"{scratch}/points")
+    spark.createDataFrame([("0 0 a",), ("10 10 b",)], "value string").coalesce(1).write.text(f"{scratch}/seeds")
+    points, seeds = read_point_lines(spark, f"{scratch}/points"), read_seed_lines(spark, f"{scratch}/seeds")
+    result = jobs.kmeans_snapshots(spark, points, seeds, f"{scratch}/centres-", f"{scratch}/labels", updates=2)
+    assert [r["value"] for r in spark.read.text(f"{scratch}/centres-0").collect()] == ["1.0 1.0 ", "11.0 11.0 "]
+    assert sorted(r["value"] for r in spark.read.text(f"{scratch}/labels").collect()) == sorted(
+        ["0.0 0.0 \t1", "0.0 2.0 \t1", "2.0 0.0 \t1", "2.0 2.0 \t1", "10.0 10.0 \t2", "10.0 12.0 \t2", "12.0 10.0 \t2", "12.0 12.0 \t2"]
+    )
+    assert result.count() == 8
+
+
+def test_tagged_text_files(spark, scratch):
+    from ragline.sources.lines import scan_tagged_files
+
+    spark.createDataFrame([("a",)], "value string").write.text(f"{scratch}/table1")
+    spark.createDataFrame([("b",)], "value string").write.text(f"{scratch}/table2")
+    spark.createDataFrame([("c",)], "value string").write.text(f"{scratch}/other")
+    got = scan_tagged_files(spark, [f"{scratch}/table1", f"{scratch}/table2", f"{scratch}/other"], [("table1", "1"), ("table2", "2")])
+    assert sorted((r["line"], r["tag"]) for r in got.collect()) == [("a", "1"), ("b", "2")]
+
+
+def test_kmeans_step_operator(spark):
+    df = spark.createDataFrame([(i, [float(x), float(y)]) for i, (x, y) in enumerate([(0, 0), (2, 2), (10, 10), (12, 12)])], "point_id bigint, features array<double>")
+    got = {r["cluster_id"]: (list(r["centroid"]), r["n"]) for r in K.kmeans_step(df, K.Centroids.from_mapping({0: [0, 0], 1: [10, 10]})).collect()}
+    assert got == {0: ([1.0, 1.0], 2), 1: ([11.0, 11.0], 2)}
