@@ -19,7 +19,7 @@ happen only behind a size check, with a shuffle join beyond it.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -172,14 +172,19 @@ def join_shuffle_hash(
     return _salted_join(fact, lookup, on, "inner", "shuffle_hash", hot)
 
 
-def _keyed_join(
+def join_sized(
     fact: DataFrame,
     last: DataFrame,
     on: str,
-    how: str,
-    small: bool | None,
-    hot: Mapping | None,
+    how: str = "inner",
+    small: bool | None = None,
+    hot: Mapping | None = None,
 ) -> DataFrame:
+    """Equi-join that broadcasts ``last`` only when it is known or checked to be small.
+
+    ``small=None`` runs :func:`fits_broadcast`. Otherwise both sides shuffle
+    on ``on``, with hot keys (given, or measured) split over salt buckets.
+    """
     if small is None:
         small = fits_broadcast(last)
     if small:
@@ -205,7 +210,7 @@ def lookup_left(
     keys salted.
     """
     last = last_per_key(lookup.select(on, payload, order), on, payload, order).drop(order)
-    return _keyed_join(fact, last, on, "left", small, hot)
+    return join_sized(fact, last, on, "left", small, hot)
 
 
 def join_broadcast(
@@ -219,7 +224,7 @@ def join_broadcast(
 ) -> DataFrame:
     """Inner join with the last payload per key: at most one row per fact row."""
     last = last_per_key(lookup.select(on, payload, order), on, payload, order).drop(order)
-    return _keyed_join(fact, last, on, "inner", small, hot)
+    return join_sized(fact, last, on, "inner", small, hot)
 
 
 def join_any_field(
@@ -248,9 +253,9 @@ def join_any_field(
     if len(few) <= max_keys:
         words = [r[key] for r in few]
         keyed = fact.withColumn(key, first_in(fields, words))
-        return _keyed_join(keyed, last, key, "inner", fits_broadcast(last), None)
+        return join_sized(keyed, last, key, "inner", fits_broadcast(last), None)
     exploded = fact.select(row_id, F.posexplode(fields).alias("_pos", key))
-    matched = _keyed_join(exploded, last, key, "inner", False, None)
+    matched = join_sized(exploded, last, key, "inner", False, None)
     best = matched.groupBy(row_id).agg(
         F.min_by(F.struct(key, payload), "_pos").alias("_m")
     )

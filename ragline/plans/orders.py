@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ragline.operators.joins import fits_broadcast, hot_keys
+from ragline.operators.joins import join_sized
 from ragline.session import table
 
 
@@ -21,10 +21,5 @@ def lineitem_priority_join(spark: SparkSession, base_dir: str) -> DataFrame:
         .where(F.col("o_orderpriority").isNotNull())
         .select(F.col("o_orderkey").alias("l_orderkey"), "o_orderpriority")
     )
-    if fits_broadcast(lookup):
-        joined = items.join(F.broadcast(lookup), "l_orderkey")
-    else:
-        from ragline.operators.joins import _salted_join
-
-        joined = _salted_join(items, lookup, "l_orderkey", "inner", None, hot_keys(items, "l_orderkey"))
+    joined = join_sized(items, lookup, "l_orderkey")
     return joined.select("l_orderkey", "l_partkey", "l_extendedprice", "o_orderpriority")

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from ragline.operators import clustering as K
 from ragline.sinks.publish import publish
 from ragline.sinks.text import assignment_text, joined_text, read_snapshot, write_centroids, write_joined
-from ragline.sources.lines import read_text_lines, scan_centroids, scan_delimited, scan_points
+from ragline.sources.lines import scan_centroids, scan_delimited, scan_points
 
 
 def test_joined_text_styles(spark, scratch):

@@ -7,7 +7,6 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from ragline.operators import clustering as K
 from ragline.plans import jobs, people, points, streams
 
 

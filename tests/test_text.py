@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from ragline.functions.text import batch_date, first_in, position_in, split_fields
 
