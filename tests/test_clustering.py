@@ -150,3 +150,8 @@ def test_hash_sample_is_repeatable(spark):
     a = {r["point_id"] for r in K.hash_sample(df, "point_id", 0.1, 5).collect()}
     b = {r["point_id"] for r in K.hash_sample(df, "point_id", 0.1, 5).collect()}
     assert a == b and 100 < len(a) < 300
+
+
+def test_assignment_never_shuffles_points(spark):
+    assigned = K.assign_nearest(points(spark, BLOBS), seeds((0, 0), (10, 10)))
+    assert "Exchange" not in assigned._jdf.queryExecution().executedPlan().toString()

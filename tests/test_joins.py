@@ -161,3 +161,15 @@ def test_join_laws(spark, lines, codes):
     lookup_keys = sorted({r["key"] for r in lookup.collect()})
     any_field = payloads(join_any_field(fact.select("rec_id", "fields"), lookup, row_id="rec_id"))
     assert any_field == payloads(join_broadcast(filter_keyed(fact, lookup_keys), lookup))
+
+
+def test_bounded_lookup_joins_keep_the_facts_in_place(spark, fact, lookup):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for joined in (lookup_left(extract_key(fact), lookup, small=True), join_broadcast(filter_keyed(fact), lookup, small=True)):
+            plan = _plan(joined)
+            fact_side = plan[plan.index("BroadcastHashJoin"):]
+            first_child = fact_side.split("BroadcastExchange")[0]
+            assert "Exchange" not in first_child
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
