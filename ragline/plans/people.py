@@ -231,7 +231,9 @@ def keyless_fact_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Person lines with no gender word, with why: empty, a near match, or no match."""
     f = keyed_facts(spark, base_dir).where(F.col("key").isNull())
     folded = [w.lower() for w in GENDER_WORDS]
-    near = F.exists("fields", lambda x: F.lower(F.trim(x)).isin(folded))
+    # White space here is space, tab, line feed, vertical tab, form feed and carriage return.
+    spaces = F.lit(" \t\n\x0b\x0c\r")
+    near = F.exists("fields", lambda x: F.lower(F.btrim(x, spaces)).isin(folded))
     reason = F.when(F.size("fields") == 0, "empty").when(F.col("line") == "", "empty").when(near, "near_match").otherwise(
         "no_match"
     )
