@@ -11,10 +11,14 @@ import duckdb
 def duckdb_rows(base_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
+    base_dir = base_dir.removeprefix("file:")
     for name in os.listdir(base_dir):
         if name.endswith(".parquet"):
             view = name[: -len(".parquet")]
-            con.execute(f"CREATE VIEW {view} AS SELECT * FROM read_parquet('{base_dir}/{name}')")
+            path = f"{base_dir}/{name}"
+            if os.path.isdir(path):
+                path = f"{path}/*.parquet"
+            con.execute(f"CREATE VIEW {view} AS SELECT * FROM read_parquet('{path}')")
     rel = con.sql(sql)
     return list(rel.columns), rel.fetchall()
 

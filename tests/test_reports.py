@@ -142,3 +142,16 @@ def test_lookup_change_touches_only_changed_keys(spark):
     enriched = spark.createDataFrame([(1, "a,Male", "Male", "M"), (2, "b,Female", "Female", "F")], "rec_id bigint, line string, key string, payload string")
     after = {r["rec_id"]: r["payload"] for r in apply_changes(enriched, changes).collect()}
     assert after == {1: "M2", 2: "F", 3: "U"}
+
+
+def test_point_problems_on_built_lines(spark, scratch):
+    # Invented point lines, one per problem kind.
+    lines = ["1 2 3 g", "1 2 g", "1 x 3 g", "1 NaN 3 g", "1 1e999 3 g", "g", "", "1.5 -2 +3E2 noise"]
+    spark.createDataFrame([(i, "f", i, line) for i, line in enumerate(lines)], "point_id bigint, file_path string, line_no bigint, line string").write.parquet(f"{scratch}/point_lines.parquet")
+    spark.createDataFrame([(0, "s", "0 0 0 s0")], "line_no bigint, file_path string, line string").write.parquet(f"{scratch}/seed_lines.parquet")
+    got = {r["point_id"]: r["problem"] for r in points.point_problems(spark, scratch).collect()}
+    assert got == {1: "wrong_dimension", 2: "not_a_number", 3: "non_finite", 4: "non_finite", 5: "too_few_tokens", 6: "too_few_tokens"}
+    from compare import assert_same
+    from ragline.plans.reference_sql import reference_sql
+
+    assert_same(points.point_problems(spark, scratch), scratch, reference_sql("point_line_check"))
