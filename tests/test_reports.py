@@ -155,3 +155,12 @@ def test_point_problems_on_built_lines(spark, scratch):
     from ragline.plans.reference_sql import reference_sql
 
     assert_same(points.point_problems(spark, scratch), scratch, reference_sql("point_line_check"))
+
+
+def test_streamed_bad_point_lines_are_quarantined_not_fatal(spark, scratch):
+    # Invented point lines: two good, two malformed.
+    lines = ["1 2 3 g", "1 x 3 g", "4 5 6 h", "7 8 h"]
+    spark.createDataFrame([(i, "f", i, line) for i, line in enumerate(lines)], "point_id bigint, file_path string, line_no bigint, line string").write.parquet(f"{scratch}/point_lines.parquet")
+    spark.createDataFrame([(0, "s", "0 0 0 s0"), (1, "s", "5 5 5 s1")], "line_no bigint, file_path string, line string").write.parquet(f"{scratch}/seed_lines.parquet")
+    got = {r["point_id"]: r["cluster_id"] for r in streams.streaming_point_assignment(spark, scratch).collect()}
+    assert got == {0: 0, 2: 1}
