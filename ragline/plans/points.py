@@ -14,7 +14,7 @@ run. Every function takes ``(spark, base_dir)`` and returns a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ragline.functions.text import split_fields
@@ -22,7 +22,7 @@ from ragline.functions.vectors import coordinate_tokens
 from ragline.operators import clustering as K
 from ragline.session import fresh_dir, table
 from ragline.sinks.text import assignment_text, write_centroids, write_lines
-from ragline.sources.lines import point_problem, scan_centroids, scan_points
+from ragline.sources.lines import point_problem, read_text_lines, scan_centroids, scan_points
 
 FIXED_UPDATES = 14
 MAX_ROUNDS = 15
@@ -299,11 +299,7 @@ def write_centroid_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     """The first update's centroids written as a snapshot file, read back line by line."""
     prefix = fresh_dir(spark, "snapshot") + "/centres-"
     path = write_centroids(kmeans_step(spark, base_dir), prefix, 0)
-    from ragline.sources.lines import read_text_lines
-
     lines = read_text_lines(spark, path)
-    from pyspark.sql import Window
-
     return lines.select(
         (F.row_number().over(Window.orderBy("ord")) - 1).cast("int").alias("line_index"),
         F.col("line").alias("text"),

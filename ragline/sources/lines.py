@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ragline.functions.text import split_fields
@@ -105,8 +105,6 @@ def read_seed_lines(spark: SparkSession, path: str) -> DataFrame:
     Numbering needs one ordered pass, so this is meant for seed files, which
     hold one line per centroid.
     """
-    from pyspark.sql import Window
-
     lines = read_text_lines(spark, path)
     return lines.select(
         (F.row_number().over(Window.orderBy("ord")) - 1).cast("bigint").alias("line_no"), "file_path", "line"
@@ -238,8 +236,6 @@ def scan_centroids(
     coordinate counts and an empty input fail when the seeds are collected
     (see :func:`ragline.operators.clustering.collect_centroids`).
     """
-    from pyspark.sql import Window
-
     tokens = split_fields(line, " ")
     coords = coordinate_tokens(tokens, labelled)
     staged = df.select(F.col(order).alias("_ord"), F.col(line).alias("_line"), coords.alias("_coords"))
