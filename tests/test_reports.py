@@ -164,3 +164,27 @@ def test_streamed_bad_point_lines_are_quarantined_not_fatal(spark, scratch):
     spark.createDataFrame([(0, "s", "0 0 0 s0"), (1, "s", "5 5 5 s1")], "line_no bigint, file_path string, line string").write.parquet(f"{scratch}/seed_lines.parquet")
     got = {r["point_id"]: r["cluster_id"] for r in streams.streaming_point_assignment(spark, scratch).collect()}
     assert got == {0: 0, 2: 1}
+
+
+def test_sampled_fit_generalises_to_held_out_points(spark, sf01):
+    fitted = points.kmeans_sampled_fit(spark, sf01)
+    from ragline.operators.clustering import hash_sample, kmeans_converge
+
+    pts = points.real_points(spark, sf01)
+    inside = hash_sample(pts, "point_id", 0.1, 11).select("point_id", F.lit(True).alias("inside"))
+    held_out = fitted.join(inside, "point_id", "left_anti").agg(F.median("distance")).first()[0]
+    full, _ = kmeans_converge(pts, points.labelled_seeds(spark, sf01))
+    full_median = full.agg(F.median(F.sqrt("sq_distance"))).first()[0]
+    assert held_out <= 1.25 * full_median
+
+
+def test_one_streamed_batch_moves_centroids_like_one_lloyd_step(spark, sf001):
+    streamed = {r["cluster_id"]: (list(r["centroid"]), r["n"]) for r in streams.streaming_kmeans_update(spark, sf001).collect()}
+    step = {r["cluster_id"]: (list(r["centroid"]), r["n"]) for r in points.kmeans_step(spark, sf001).collect()}
+    seeds = points.labelled_seeds(spark, sf001).as_dict()
+    for cid, (centre, n) in streamed.items():
+        if cid in step:
+            assert n == step[cid][1]
+            assert centre == pytest.approx(step[cid][0], rel=1e-12)
+        else:
+            assert n == 0 and centre == seeds[cid]
