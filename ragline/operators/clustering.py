@@ -343,6 +343,7 @@ def lloyd(
     features: str = "features",
     strategy: str = "auto",
     on_update=None,
+    cached: bool = False,
 ) -> KMeansRun:
     """Run Lloyd's algorithm from ``seeds``.
 
@@ -358,18 +359,24 @@ def lloyd(
 
     ``on_update(iteration, centroids)`` is called after each update, with
     ``iteration`` counting from 0 (used to write snapshots).
+
+    The points are validated and persisted for the run, unless ``cached``
+    says the caller already holds them validated in memory.
     """
     if max_rounds < 1:
         raise ValueError("max_rounds must be at least 1")
-    cached = _spread(require_vectors(points.select(features), seeds.dims, features)).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    if cached:
+        data = points.select(features)
+    else:
+        data = _spread(require_vectors(points.select(features), seeds.dims, features)).persist(
+            StorageLevel.MEMORY_AND_DISK
+        )
     run = KMeansRun()
     current = seeds
     updates = max_rounds if early_stop else max_rounds - 1
     try:
         for r in range(1, updates + 1):
-            new, counts, errors = _one_round(cached, current, features, strategy, validate=False)
+            new, counts, errors = _one_round(data, current, features, strategy, validate=False)
             updated = Centroids.from_mapping(new) if new else None
             shifts = {}
             for cid, row in zip(current.ids, current.matrix):
@@ -393,7 +400,8 @@ def lloyd(
         run.stop_round = max_rounds
         return run
     finally:
-        cached.unpersist()
+        if not cached:
+            data.unpersist()
 
 
 def kmeans_history(
@@ -437,16 +445,47 @@ def centroid_frame(spark: SparkSession, centroids: Centroids) -> DataFrame:
     return spark.createDataFrame(rows, "cluster_id int, centroid array<double>")
 
 
+def _run_and_label(
+    points: DataFrame,
+    seeds: Centroids,
+    features: str,
+    strategy: str,
+    labels_to: str | None,
+    **run_args,
+) -> tuple[DataFrame, KMeansRun]:
+    if labels_to is None:
+        run = lloyd(points, seeds, features=features, strategy=strategy, **run_args)
+        return assign_nearest(points, run.labelling, features, strategy), run
+    # Hold the validated rows once for the whole run and the labelling pass,
+    # write the labels as a table, then let the rows go.
+    held = _spread(require_vectors(points, seeds.dims, features)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        run = lloyd(held, seeds, features=features, strategy=strategy, cached=True, **run_args)
+        labels = assign_nearest(held, run.labelling, features, strategy, validate=False).drop(features)
+        labels.write.mode("errorifexists").parquet(labels_to)
+    finally:
+        held.unpersist()
+    return points.sparkSession.read.parquet(labels_to), run
+
+
 def kmeans_fixed(
     points: DataFrame,
     seeds: Centroids,
     updates: int = 14,
     features: str = "features",
     strategy: str = "auto",
+    labels_to: str | None = None,
 ) -> tuple[DataFrame, KMeansRun]:
-    """Label every point after exactly ``updates`` updates, with no early stop."""
-    run = lloyd(points, seeds, max_rounds=updates + 1, early_stop=False, features=features, strategy=strategy)
-    return assign_nearest(points, run.labelling, features, strategy), run
+    """Label every point after exactly ``updates`` updates, with no early stop.
+
+    Without ``labels_to`` the labels come back as a lazy plan over ``points``.
+    With it, the points are read and validated once for the run and the
+    labelling pass, and the labels (every point column but the coordinates,
+    plus ``cluster_id`` and ``sq_distance``) are written there as a table.
+    """
+    return _run_and_label(
+        points, seeds, features, strategy, labels_to, max_rounds=updates + 1, early_stop=False
+    )
 
 
 def kmeans_converge(
@@ -456,10 +495,12 @@ def kmeans_converge(
     tol: float = DEFAULT_TOLERANCE,
     features: str = "features",
     strategy: str = "auto",
+    labels_to: str | None = None,
 ) -> tuple[DataFrame, KMeansRun]:
-    """Label every point with the assignment of the round in which the run settles."""
-    run = lloyd(points, seeds, max_rounds=max_rounds, tol=tol, early_stop=True, features=features, strategy=strategy)
-    return assign_nearest(points, run.labelling, features, strategy), run
+    """Label every point with the assignment of the round in which the run settles (see :func:`kmeans_fixed`)."""
+    return _run_and_label(
+        points, seeds, features, strategy, labels_to, max_rounds=max_rounds, tol=tol, early_stop=True
+    )
 
 
 def hash_sample(points: DataFrame, row_id: str, fraction: float, seed: int = 0) -> DataFrame:

@@ -130,7 +130,7 @@ def kmeans_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _fixed_real(spark: SparkSession, base_dir: str) -> tuple[DataFrame, K.KMeansRun]:
     seeds = labelled_seeds(spark, base_dir)
-    return K.kmeans_fixed(real_points(spark, base_dir, seeds.dims), seeds, FIXED_UPDATES)
+    return K.kmeans_fixed(real_points(spark, base_dir, seeds.dims), seeds, FIXED_UPDATES, labels_to=fresh_dir(spark, "labels"))
 
 
 def kmeans_fixed_labels(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -142,14 +142,14 @@ def kmeans_fixed_labels(spark: SparkSession, base_dir: str) -> DataFrame:
 def kmeans_fixed_int_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every integer point's cluster after exactly 14 updates from the plain seeds."""
     seeds = plain_seeds(spark, base_dir)
-    labels, _ = K.kmeans_fixed(int_points(spark, base_dir, seeds.dims), seeds, FIXED_UPDATES)
+    labels, _ = K.kmeans_fixed(int_points(spark, base_dir, seeds.dims), seeds, FIXED_UPDATES, labels_to=fresh_dir(spark, "labels"))
     return labels.select("point_id", "cluster_id")
 
 
 def kmeans_converge_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every real point's cluster in the round the run settles (at most 15 rounds)."""
     seeds = labelled_seeds(spark, base_dir)
-    labels, run = K.kmeans_converge(real_points(spark, base_dir, seeds.dims), seeds, MAX_ROUNDS)
+    labels, run = K.kmeans_converge(real_points(spark, base_dir, seeds.dims), seeds, MAX_ROUNDS, labels_to=fresh_dir(spark, "labels"))
     return labels.select("point_id", "cluster_id", F.lit(run.stop_round).cast("int").alias("rounds"))
 
 
