@@ -6,7 +6,8 @@ newest meaning the greatest ``(arrived_at, rec_id)``. Merging is therefore
 idempotent (a rerun batch finds itself published and changes nothing) and
 order-free, costs only the batch's own rows, and the read is one partially
 aggregated ``max_by`` per key, so a key redelivered many times never gathers
-in one task. :func:`compact` folds the log into a single base snapshot.
+in one task. :func:`merge_batches` merges many batches with one write, and
+:func:`compact` folds the log into a single base snapshot.
 
 Refresh: when the lookup changes, only keys whose last payload changed can
 change a row; those keys (at most one row per vocabulary word) are broadcast
@@ -21,7 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ragline.operators.joins import last_per_key
-from ragline.sinks.publish import path_exists, publish
+import uuid
+
+from ragline.sinks.publish import list_dirs, move, path_exists, publish, remove_own
 
 
 def merge_batch(spark: SparkSession, target: str, batch: DataFrame, batch_id: str) -> bool:
@@ -36,6 +39,36 @@ def merge_batch(spark: SparkSession, target: str, batch: DataFrame, batch_id: st
     return True
 
 
+def merge_batches(spark: SparkSession, target: str, rows: DataFrame, batch: str) -> list[str]:
+    """Merge many batches at once: ``rows`` holds a ``batch`` column naming each row's batch.
+
+    One write, partitioned by batch, into a staging folder of this run; then
+    each batch folder is moved into the table unless that batch was merged
+    before. Returns the batches merged now. The staging folder, made by this
+    run, is removed at the end.
+    """
+    parent, _, name = target.rstrip("/").rpartition("/")
+    staging = f"{parent}/_{name}.batches-{uuid.uuid4().hex}"
+    rows.withColumnRenamed(batch, "batch").write.partitionBy("batch").parquet(staging)
+    merged = []
+    try:
+        for folder in sorted(list_dirs(spark, staging)):
+            if not folder.startswith("batch=") or path_exists(spark, f"{target}/{folder}"):
+                continue
+            if path_exists(spark, target) or _make_dir(spark, target):
+                if move(spark, f"{staging}/{folder}", f"{target}/{folder}"):
+                    merged.append(folder.removeprefix("batch="))
+    finally:
+        remove_own(spark, staging)
+    return merged
+
+
+def _make_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath))
+
+
 def merged_table(
     spark: SparkSession,
     target: str,

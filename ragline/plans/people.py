@@ -26,7 +26,7 @@ from ragline.operators.joins import (
     lookup_left,
 )
 from ragline.operators.keys import GENDER_WORDS, extract_key, filter_keyed
-from ragline.operators.merge import merge_batch, merged_table
+from ragline.operators.merge import merge_batches, merged_table
 from ragline.session import fresh_dir, table
 from ragline.sources.lines import scan_lookup, scan_tagged, with_fields
 
@@ -357,11 +357,12 @@ def enriched_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def enriched_lines_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """An enriched table keyed by file line, merged one arrival day at a time; the latest delivery wins."""
+    """An enriched table keyed by file line, merged by arrival day; the latest delivery wins.
+
+    All days are merged in one pass over the deliveries; a day merged before
+    is left as it is, so rerunning changes nothing.
+    """
     target = fresh_dir(spark, "enriched_by_line")
-    rows = enriched_deliveries(spark, base_dir).withColumn("_day", _utc_day(F.col("arrived_at")))
-    days = [r["_day"] for r in rows.select("_day").distinct().orderBy("_day").collect()]
-    for day in days:
-        merge_batch(spark, target, rows.where(F.col("_day") == F.lit(day)).drop("_day"), day.isoformat())
+    rows = enriched_deliveries(spark, base_dir).withColumn("day", _utc_day(F.col("arrived_at")).cast("string"))
+    merge_batches(spark, target, rows, "day")
     return merged_table(spark, target).select("file_path", "line_no", "rec_id", "line", "key", "payload")
-

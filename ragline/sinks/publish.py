@@ -43,3 +43,23 @@ def publish(spark: SparkSession, target: str, write: Callable[[str], None]) -> s
     if not fs.rename(src, dst):
         raise OSError(f"could not publish {staging} as {target}")
     return target
+
+
+def list_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path`` (empty if it does not exist)."""
+    fs, hpath, _ = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
+
+
+def move(spark: SparkSession, source: str, target: str) -> bool:
+    """Rename ``source`` to ``target`` on their file system; False if it could not be done."""
+    fs, src, jvm = _fs(spark, source)
+    return bool(fs.rename(src, jvm.org.apache.hadoop.fs.Path(target)))
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder this process created in the same run."""
+    fs, hpath, _ = _fs(spark, path)
+    fs.delete(hpath, True)

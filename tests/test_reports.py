@@ -188,3 +188,13 @@ def test_one_streamed_batch_moves_centroids_like_one_lloyd_step(spark, sf001):
             assert centre == pytest.approx(step[cid][0], rel=1e-12)
         else:
             assert n == 0 and centre == seeds[cid]
+
+
+def test_merging_all_batches_at_once_is_idempotent(spark, sf001, scratch):
+    from ragline.operators.merge import merge_batches, merged_table
+
+    rows = people.enriched_deliveries(spark, sf001).withColumn("day", F.to_date("arrived_at").cast("string"))
+    first = merge_batches(spark, scratch, rows, "day")
+    before = Counter(tuple(r) for r in merged_table(spark, scratch).collect())
+    assert first and merge_batches(spark, scratch, rows, "day") == []
+    assert Counter(tuple(r) for r in merged_table(spark, scratch).collect()) == before
