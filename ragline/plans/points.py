@@ -52,18 +52,22 @@ def int_points(spark: SparkSession, base_dir: str, dims: int | None = None) -> D
 
 
 def scan_real_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Real point lines as coordinate vectors and labels; any malformed line fails the job."""
     return real_points(spark, base_dir)
 
 
 def scan_int_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Integer point lines as exact 64-bit vectors and labels; any malformed line fails the job."""
     return int_points(spark, base_dir)
 
 
 def scan_labelled_seeds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The labelled seeds as numbered centroids, label dropped; an empty or malformed set fails."""
     return K.centroid_frame(spark, labelled_seeds(spark, base_dir))
 
 
 def scan_plain_seeds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The plain seeds as numbered centroids, every token a coordinate; an empty or malformed set fails."""
     return K.centroid_frame(spark, plain_seeds(spark, base_dir))
 
 
