@@ -198,3 +198,14 @@ def test_merging_all_batches_at_once_is_idempotent(spark, sf001, scratch):
     before = Counter(tuple(r) for r in merged_table(spark, scratch).collect())
     assert first and merge_batches(spark, scratch, rows, "day") == []
     assert Counter(tuple(r) for r in merged_table(spark, scratch).collect()) == before
+
+
+def test_any_field_join_paths_agree_on_the_tables(spark, sf001):
+    from ragline.operators.joins import join_any_field
+
+    fact = people.facts(spark, sf001).select("rec_id", "fields")
+    lookup = people.codes(spark, sf001)
+    cols = ["rec_id", "key", "payload"]
+    as_set = Counter(tuple(r) for r in join_any_field(fact, lookup, row_id="rec_id").select(cols).collect())
+    exploded = Counter(tuple(r) for r in join_any_field(fact, lookup, row_id="rec_id", max_keys=1).select(cols).collect())
+    assert as_set == exploded and sum(as_set.values()) > 0
