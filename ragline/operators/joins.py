@@ -65,8 +65,9 @@ def fits_broadcast(
 ) -> bool:
     """Whether ``df`` has at most ``max_rows`` rows and about ``max_bytes`` of text.
 
-    Reads at most ``max_rows + 1`` rows, so the check stays cheap even when
-    the answer is no.
+    Each task stops after ``max_rows + 1`` rows, so a small lookup costs one
+    quick pass, and a large one is read at most once (its needed columns
+    only) before the answer is no.
     """
     size_terms = [
         F.coalesce(F.octet_length(F.col(f.name).cast("string")), F.lit(0))
