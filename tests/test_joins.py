@@ -173,3 +173,14 @@ def test_bounded_lookup_joins_keep_the_facts_in_place(spark, fact, lookup):
             assert "Exchange" not in first_child
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_salted_joins_keep_their_strategies(spark, fact, lookup):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        keyed = filter_keyed(fact)
+        hot = hot_keys(keyed, rows_per_bucket=1)
+        assert "SortMergeJoin" in _plan(join_sort_merge(keyed, lookup, hot=hot))
+        assert "ShuffledHashJoin" in _plan(join_shuffle_hash(keyed, lookup, hot=hot))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
