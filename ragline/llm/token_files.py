@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ragline.llm.tokens import TextEncoder, texts_of
+from ragline.llm.tokens import text_encoder, texts_of
 
 # A block is closed when it has so many ids; a longer document has a block of its own.
 BLOCK_IDS = 1 << 18
@@ -54,7 +54,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, b
     )
 
     def blocks(batches):
-        encode, shard = TextEncoder(tokenizer), TaskContext.get().partitionId()
+        encode, shard = text_encoder(tokenizer), TaskContext.get().partitionId()
         width = max(1, int(max(encode.tokenizer.get_vocab_size() - 1, end_id)).bit_length())
         end = np.array([end_id], "<u4").tobytes()
         first, n, names, lengths, parts = 0, 0, [], [], []

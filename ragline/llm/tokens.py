@@ -7,6 +7,7 @@ such a cut, so the ids equal those of the whole text.
 
 from __future__ import annotations
 
+import functools
 import os
 import re
 import unicodedata
@@ -87,6 +88,12 @@ class TextEncoder:
         return b"".join([get(p) or piece(p) for p in _PIECES.findall(text)])
 
 
+@functools.lru_cache(maxsize=2)
+def text_encoder(path: str) -> TextEncoder:
+    """The encoder of this Python worker, which keeps its words from one task to the next."""
+    return TextEncoder(path)
+
+
 def texts_of(column: pa.Array) -> Iterator[str]:
     """Texts of an Arrow column, a few at a time; null is empty."""
     for start in range(0, len(column), SLICE_ROWS):
@@ -100,7 +107,7 @@ def token_lengths(docs: DataFrame, tokenizer: str, keep: Iterable[str] = (), tex
     source = docs.select(*kept, F.col(text).alias("text"))
 
     def count(batches):
-        encode = TextEncoder(tokenizer)
+        encode = text_encoder(tokenizer)
         for batch in batches:
             n = pa.array([len(encode(t)) // 4 for t in texts_of(batch.column(len(kept)))], pa.int64())
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], n], [*batch.schema.names[:-1], "n_tokens"])
