@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ragline.llm.mixing import mix_sources
+from ragline.llm.prefix_forest import nearest_vectors
 from ragline.llm.token_counts import token_counts
 from ragline.llm.token_files import read_token_files, write_token_files
 from ragline.llm.tokens import tokenizer_file
+from ragline.llm.vector_dedup import link_vectors
 from ragline.session import fresh_dir, table
 
 TEXT_END = 2
@@ -30,3 +32,14 @@ def document_token_files(spark: SparkSession, base_dir: str) -> DataFrame:
     path = fresh_dir(spark, "token-files")
     write_token_files(table(spark, base_dir, "documents"), path, tokenizer_file("word_bpe_49k.json"), TEXT_END)
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def linked_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of nearly equal embeddings under one label."""
+    return link_vectors(table(spark, base_dir, "embeddings"), threshold=0.98)
+
+
+def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one."""
+    vectors = table(spark, base_dir, "embeddings")
+    return nearest_vectors(vectors, vectors.where("vec_id % 50 = 0"), k=5)
