@@ -6,14 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ragline.llm.mixing import mix_sources
+from ragline.llm.packing import pack_documents
 from ragline.llm.prefix_forest import nearest_vectors
 from ragline.llm.token_counts import token_counts
 from ragline.llm.token_files import read_token_files, write_token_files
 from ragline.llm.tokens import tokenizer_file
+from ragline.llm.toxicity import fit_toxicity, score_toxicity
 from ragline.llm.vector_dedup import link_vectors
 from ragline.session import fresh_dir, table
 
 TEXT_END = 2
+# A document with at least this toxicity score is taken to be toxic.
+TOXIC_FROM = 0.3
 
 
 def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -43,3 +47,20 @@ def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five nearest embeddings of every fiftieth one."""
     vectors = table(spark, base_dir, "embeddings")
     return nearest_vectors(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A toxicity score for every document, learned without the quarter of them that is held out."""
+    docs = table(spark, base_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = fit_toxicity(docs, table(spark, base_dir, "labels").where(~held_out))
+    return score_toxicity(docs, model).select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+    )
+
+
+def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents packed into sequences of 1024 ids."""
+    docs = table(spark, base_dir, "documents")
+    return pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), end_id=0).withColumn("ids_crc32", F.crc32("ids")).drop("ids")

@@ -75,7 +75,8 @@ def link_vectors(vectors: DataFrame, threshold: float, vector: str = "embedding"
         ),
         "vectors",
     )
-    n = distinct.count()
+    # The largest label decides how many cells are needed, since labels are apart already.
+    n = distinct.groupBy("same").count().agg(F.coalesce(F.max("count"), F.lit(0))).first()[0]
     sample = distinct.select("v").orderBy(F.xxhash64("key")).limit(FIT_ROWS).toPandas()["v"]
     size = int(sample.map(len).mode()[0]) if n else 0
     learned = unit(matrix(sample[sample.map(len) == size])) if n else np.zeros((0, 0))

@@ -2,19 +2,13 @@ import zlib
 
 import numpy as np
 import pytest
-from tokenizers import Tokenizer
+from plain_ids import plain_ids
 
 from ragline.llm.token_counts import token_counts
 from ragline.llm.token_files import pack_ids, read_range, read_token_files, unpack_ids, write_token_files
 from ragline.llm.tokens import TextEncoder
 
 
-def plain_ids(path, text):
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    return tokenizer.encode(text or "", add_special_tokens=False).ids
-
-
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_ids_equal_those_of_the_whole_text(vocabularies, odd_texts, name):
     path = f"{vocabularies}/{name}"
