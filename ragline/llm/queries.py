@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ragline.llm.minhash_dedup import near_duplicates
 from ragline.llm.mixing import mix_sources
 from ragline.llm.packing import pack_documents
 from ragline.llm.prefix_forest import nearest_vectors
@@ -64,3 +65,8 @@ def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """All documents packed into sequences of 1024 ids."""
     docs = table(spark, base_dir, "documents")
     return pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), end_id=0).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 of 100 word shingles."""
+    return near_duplicates(table(spark, base_dir, "documents"), percent=85)
