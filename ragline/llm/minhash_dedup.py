@@ -30,6 +30,8 @@ BANDS, BAND_VALUES = 20, 4
 SAMPLES, SKETCH_BITS = 512, 1024
 # Nodes compared with as many others in one task.
 BLOCK_ROWS = 1024
+# Rows that a task compares within their buckets, and pairs whose sketches it holds at once.
+TABLE_ROWS, PAIRS_AT_ONCE = 10_000, 1 << 18
 
 _RANDOM = np.random.default_rng(20)
 _ODD = _RANDOM.integers(0, 2**63, 512, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -88,11 +90,11 @@ def odd_sketch(hashes: np.ndarray) -> tuple[np.ndarray, int]:
 
 
 def may_reach(ones: np.ndarray, a: np.ndarray, b: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Estimated similarity from the ones in an XOR of sketches, and whether ``percent`` is within five deviations."""
+    """Estimated similarity from the ones in an XOR of sketches, and whether ``percent`` is within four deviations."""
     apart = -SKETCH_BITS / 2 * np.log(np.maximum(1 - 2 * ones / SKETCH_BITS, 1e-3))
     most, t = np.maximum(a, b), percent / 100
     likeness = (a + b - apart) / 2 / most
-    return likeness, likeness >= t - 5 * np.sqrt(t * (1 - t) / most) - 0.05
+    return likeness, likeness >= t - 4 * np.sqrt(t * (1 - t) / most) - 0.03
 
 
 def _sketches(docs: DataFrame) -> DataFrame:
@@ -142,18 +144,32 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.mapInArrow(compare, "a long, b long")
 
 
-def _nearest_pairs(group: pd.DataFrame, percent: int, most: int) -> pd.DataFrame:
-    """For every asking node and each other component, its ``most`` likeliest partners; ``more`` if some were left."""
-    bits = np.unpackbits(np.stack([np.frombuffer(s, np.uint8) for s in group["sketch"]]), axis=1).astype(np.float32)
-    key, root, samples = (group[c].to_numpy() for c in ("key", "root", "samples"))
-    q, p = np.flatnonzero(group["asks"]), np.flatnonzero(group["asked"])
-    ones = bits[q].sum(axis=1)[:, None] + bits[p].sum(axis=1)[None] - 2 * bits[q] @ bits[p].T
-    likeness, good = may_reach(ones, samples[q][:, None], samples[p][None], percent)
-    i, j = np.nonzero(good & (root[q][:, None] != root[p][None]))
-    found = pd.DataFrame({"a": key[q[i]], "b": key[p[j]], "root": root[p[j]], "likeness": likeness[i, j]})
-    found = found.sort_values(["likeness", "b"], ascending=[False, True])
-    place = found.groupby(["a", "root"]).cumcount()
-    return found[place < most].assign(more=bool((place >= most).any()))[["a", "b", "more"]]
+def _nearest_pairs(rows: pd.DataFrame, percent: int, most: int) -> pd.DataFrame:
+    """For every asking node and each other component, its ``most`` likeliest partners; ``more`` if some were left.
+
+    ``rows`` hold many groups, each of the nodes asked in one block and of those that ask them.
+    """
+    rows = rows.sort_values(["bucket", "x", "y"])
+    group = rows.groupby(["bucket", "x", "y"], sort=False).ngroup().to_numpy()
+    key, root, samples = (rows[c].to_numpy() for c in ("key", "root", "samples"))
+    sketch = np.frombuffer(b"".join(rows["sketch"]), np.uint64).reshape(len(rows), -1)
+    asks, asked = np.flatnonzero(rows["asks"]), np.flatnonzero(rows["asked"])
+    first, last = (np.searchsorted(group[asked], group[asks], side) for side in ("left", "right"))
+    found, ends = [], np.cumsum(last - first)
+    for part in np.split(np.arange(len(asks)), np.flatnonzero(np.diff(ends // PAIRS_AT_ONCE)) + 1):
+        n = (last - first)[part]
+        a = np.repeat(asks[part], n)
+        b = asked[np.repeat(first[part] - np.cumsum(n) + n, n) + np.arange(n.sum())]
+        apart = root[a] != root[b]
+        a, b = a[apart], b[apart]
+        ones = np.bitwise_count(sketch[a] ^ sketch[b]).sum(axis=1, dtype=np.int64)
+        likeness, good = may_reach(ones, samples[a], samples[b], percent)
+        found.append(pd.DataFrame({"a": key[a], "b": key[b], "root": root[b], "likeness": likeness})[good])
+    pairs = pd.concat(found).drop_duplicates(["a", "b"]).sort_values(["likeness", "b"], ascending=[False, True])
+    place = pairs.groupby(["a", "root"]).cumcount()
+    near = pairs[place < most]
+    low, high = np.minimum(near["a"], near["b"]), np.maximum(near["a"], near["b"])
+    return pd.DataFrame({"a": low, "b": high, "more": bool((place >= most).any())})
 
 
 def _still_apart(members: DataFrame, nodes: DataFrame, links: DataFrame, percent: int, most: int) -> DataFrame:
@@ -178,8 +194,11 @@ def _still_apart(members: DataFrame, nodes: DataFrame, links: DataFrame, percent
     asked = F.transform(F.sequence(F.lit(0), F.col("groups") - 1), lambda x: role(x, block, False))
     asks = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda y: role(group, y, True))
     roles = F.when(F.col("root") == F.col("main"), asked).otherwise(F.concat(asked, asks))
-    dealt = own.select("bucket", "key", "root", F.explode(roles).alias("r")).select("bucket", "key", "root", "r.*")
-    return dealt.join(nodes.select("key", "sketch", "samples"), "key").groupBy("bucket", "x", "y").applyInPandas(
+    dealt = stored(own.select("bucket", "key", "root", F.explode(roles).alias("r")).select("bucket", "key", "root", "r.*"), "blocks")
+    # Many small buckets share a task's table; a block of a large one has at most about 2 * BLOCK_ROWS rows.
+    tables = F.lit(max(1, dealt.count() // TABLE_ROWS))
+    table = F.pmod(F.xxhash64("bucket", "x", "y"), tables)
+    return dealt.join(nodes.select("key", "sketch", "samples"), "key").groupBy(table.alias("t")).applyInPandas(
         lambda rows: _nearest_pairs(rows, percent, most), "a long, b long, more boolean"
     )
 

@@ -91,21 +91,23 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, window: int = 1
 
     encoded = stored(source.mapInArrow(encode, "doc_id long, doc_tokens long, ids binary"), "encoded", compression="zstd")
 
+    vocabulary = max(text_encoder(tokenizer).tokenizer.get_vocab_size(), end_id + 1)
+
     def terms(batches):
-        found = np.zeros(0, np.int64)
+        found, seen = np.zeros(vocabulary, np.int64), np.zeros(vocabulary, bool)
         for batch in batches:
             for ids in batch.column(0):
-                ids = np.unique(np.frombuffer(ids.as_buffer(), "<u4"))
-                if ids[-1] >= len(found):
-                    found = np.append(found, np.zeros(ids[-1] + 1 - len(found), np.int64))
-                found[ids] += 1
+                seen[np.frombuffer(ids.as_buffer(), "<u4")] = True
+                own = np.flatnonzero(seen)
+                found[own] += 1
+                seen[own] = False
         term = np.flatnonzero(found)
         yield pa.RecordBatch.from_arrays([pa.array(term), pa.array(found[term])], ["term", "docs"])
 
     size = encoded.agg(F.count(F.lit(1)).alias("n"), F.avg("doc_tokens").alias("mean")).first()
     # At most one row for each id of the vocabulary.
     counts = encoded.select("ids").mapInArrow(terms, "term long, docs long").groupBy("term").agg(F.sum("docs").alias("docs")).toPandas()
-    idf = np.zeros(int(counts["term"].max()) + 1 if len(counts) else 1)
+    idf = np.zeros(vocabulary)
     idf[counts["term"].astype(int)] = np.log(1 + (size["n"] - counts["docs"] + 0.5) / (counts["docs"] + 0.5))
 
     def pack(batches):

@@ -11,9 +11,9 @@ import functools
 import os
 import re
 import unicodedata
+from array import array
 from collections.abc import Iterable, Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _PIECES = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 # Pieces kept by one task; the table is emptied when it is full, which costs time only.
-KEPT_PIECES = 400_000
+KEPT_PIECES = 700_000
 # Texts turned into Python strings at once.
 SLICE_ROWS = 256
 
@@ -58,31 +58,37 @@ class TextEncoder:
 
     def _word(self, word: str) -> bytes:
         """Ids of one run of letters, with or without a space before it."""
-        raw = word.encode().decode("latin-1").translate(self.letters)
-        return np.array([t.id for t in self.model.tokenize(raw)], dtype="<u4").tobytes()
+        raw = word.replace(" ", "Ġ") if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
+        return array("I", [t.id for t in self.model.tokenize(raw)]).tobytes()
 
-    def _piece(self, piece: str) -> bytes:
+    def piece(self, piece: str) -> bytes:
         """Ids of white space and what follows it; letters alone skip the pre-tokenizer."""
         word = piece[1:] if piece[0] == " " else piece
         if word.isalpha() and (not self.lower or word.isascii() or unicodedata.is_normalized("NFC", word)):
             if not self.lower:
-                return self._word(piece)
-            if "Σ" not in word and "İ" not in word:
-                return self._word(word.lower())
-        elif len(word) > 1 and word[-1] in ".," and word[:-1].isalpha():
-            return self.piece(piece[:-1]) + self.piece(piece[-1])
-        ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
-        return np.array(ids, dtype="<u4").tobytes()
-
-    def piece(self, piece: str) -> bytes:
-        ids = self.kept.get(piece)
-        if ids is None:
-            ids = self._piece(piece)
-            if len(self.kept) >= KEPT_PIECES:
-                self.kept.clear()
-            self.kept[piece] = ids
+                ids = self._word(piece)
+            elif "Σ" not in word and "İ" not in word:
+                ids = self._word(word.lower())
+            else:
+                ids = self._whole(piece)
+        elif word[:1] == "\n" and word[1:].isalpha() and word is piece:
+            ids = self._part("\n") + self._part(word[1:])
+        elif (letters := word.rstrip(".,!?;:")).isalpha():
+            cut = len(letters) - len(word)
+            ids = self._part(piece[:cut]) + self._part(piece[cut:])
+        else:
+            ids = self._whole(piece)
+        if len(self.kept) >= KEPT_PIECES:
+            self.kept.clear()
+        self.kept[piece] = ids
         return ids
 
+    def _part(self, piece: str) -> bytes:
+        return self.kept.get(piece) or self.piece(piece)
+
+    def _whole(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
     def __call__(self, text: str) -> bytes:
         get, piece = self.kept.get, self.piece
         return b"".join([get(p) or piece(p) for p in _PIECES.findall(text)])
