@@ -9,6 +9,7 @@ from ragline.llm.minhash_dedup import near_duplicates
 from ragline.llm.mixing import mix_sources
 from ragline.llm.packing import pack_documents
 from ragline.llm.prefix_forest import nearest_vectors
+from ragline.llm.suffix_dedup import remove_repeats
 from ragline.llm.token_counts import token_counts
 from ragline.llm.token_files import read_token_files, write_token_files
 from ragline.llm.tokens import tokenizer_file
@@ -70,3 +71,9 @@ def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 of 100 word shingles."""
     return near_duplicates(table(spark, base_dir, "documents"), percent=85)
+
+
+def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of each document without passages of 200 bytes that occur twice."""
+    docs = table(spark, base_dir, "documents").select("doc_id", "text")
+    return remove_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
