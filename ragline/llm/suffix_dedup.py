@@ -24,11 +24,11 @@ from ragline.llm.components import stored
 from ragline.llm.minhash_dedup import _LETTER, _mix, _powers
 from ragline.llm.tokens import texts_of
 
-WIDTH, ANCHOR = 200, 16
-# Strings looked at together in a long text.
-STRETCH = 1 << 19
+WIDTH, ANCHOR = 200, 64
+# Strings looked at together, and bytes of short texts that are joined for that.
+STRETCH, JOINED = 1 << 19, 1 << 17
 # Fragments in one suffix array, and fragments of one anchor beyond which their strings are counted apart.
-TABLE_ROWS, ANCHOR_ROWS = 8_000, 8_000
+TABLE_ROWS, ANCHOR_ROWS = 1_500, 8_000
 
 
 def _packed(*columns: np.ndarray) -> np.ndarray:
@@ -37,56 +37,86 @@ def _packed(*columns: np.ndarray) -> np.ndarray:
     for column in columns[1:]:
         size = int(column.max(initial=0)) + 1
         if (int(packed.max(initial=0)) + 1) * size >= 2**63:
-            packed = np.unique(packed, return_inverse=True)[1]
+            packed = _names(packed)
         packed = packed * size + column
     return packed
 
 
-def suffix_ranks(text: np.ndarray) -> np.ndarray:
-    """The place of every suffix of an array of positive numbers in sorted order."""
+def _names(keys: np.ndarray) -> np.ndarray:
+    """Equal keys get equal numbers from 0 on, in the order of the keys."""
+    top = int(keys.max(initial=0)) + 1
+    if top <= 1 << 25:
+        there = np.zeros(top, bool)
+        there[keys] = True
+        return (np.cumsum(there) - 1)[keys]
+    order = np.argsort(keys)
+    ordered = keys[order]
+    names = np.empty(len(keys), np.int64)
+    names[order] = np.cumsum(np.append(0, ordered[1:] != ordered[:-1]))
+    return names
+
+
+def suffix_order(text: np.ndarray) -> np.ndarray:
+    """The starts of all suffixes of an array of positive numbers, in sorted order."""
     n = len(text)
     if n < 3:
-        order = sorted(range(n), key=lambda i: text[i:].tolist())
-        return np.argsort(order)
-    # Triples of zeros at the end keep the two sampled classes apart in the string of names.
+        return np.array(sorted(range(n), key=lambda i: text[i:].tolist()), np.int64)
+    # A sampled triple of zeros may stand at the end, so the two sampled classes never run together.
     s = np.append(text, np.zeros(4, text.dtype)).astype(np.int64)
-    one, two = np.arange(1, n + 1, 3), np.arange(2, n + 1, 3)
-    sample = np.concatenate([one, two])
-    names = np.unique(_packed(s[sample], s[sample + 1], s[sample + 2]), return_inverse=True)[1] + 1
-    place = names - 1 if names.max() == len(sample) else suffix_ranks(np.concatenate([names[: len(one)], names[len(one) :]]))
+    sample = np.concatenate([np.arange(1, n + 1, 3), np.arange(2, n + 1, 3)])
+    names = _names(_packed(s[sample], s[sample + 1], s[sample + 2]))
+    if names.max() + 1 == len(sample):
+        order = np.empty(len(sample), np.int64)
+        order[names] = np.arange(len(sample))
+    else:
+        order = suffix_order(names + 1)
+    sampled = sample[order]
     rank = np.zeros(n + 5, np.int64)
-    rank[sample] = place + 1
-    zero = np.arange(0, n, 3)
-    zero = zero[np.argsort(_packed(s[zero], rank[zero + 1]), kind="stable")]
-    one, two = one[np.argsort(rank[one])], two[np.argsort(rank[two])]
-    one, two = one[one < n], two[two < n]
-    result = np.zeros(n, np.int64)
-    result[zero] += np.arange(len(zero))
-    order = np.concatenate([one, two])
-    order = order[np.argsort(rank[order])]
-    result[order] += np.arange(len(order))
-    # A suffix of the third class is compared over one element with the first class, and over two with the second.
-    for other, columns in ((one, lambda i: (s[i], rank[i + 1])), (two, lambda i: (s[i], s[i + 1], rank[i + 2]))):
+    rank[sampled] = np.arange(1, len(sampled) + 1)
+    # Suffixes of the third class follow in the order of their first element and the sampled suffix after it.
+    zero = sampled[sampled % 3 == 1] - 1
+    first = s[zero]
+    zero = zero[np.argsort(first.astype(np.uint16) if s.max() < 1 << 16 else first, kind="stable")]
+    sampled = sampled[sampled < n]
+    place = np.zeros(n, np.int64)
+    place[zero] = np.arange(len(zero))
+    place[sampled] = np.arange(len(sampled))
+    # They are compared over one element with the first class, and over two with the second.
+    for kind, columns in ((1, lambda i: (s[i], rank[i + 1])), (2, lambda i: (s[i], s[i + 1], rank[i + 2]))):
+        other = sampled[sampled % 3 == kind]
         both = _packed(*(np.concatenate(c) for c in zip(columns(zero), columns(other), strict=True)))
         a, b = both[: len(zero)], both[len(zero) :]
-        result[zero] += np.searchsorted(b, a)
-        result[other] += np.searchsorted(a, b)
+        place[zero] += np.searchsorted(b, a)
+        place[other] += np.searchsorted(a, b)
+    result = np.empty(n, np.int64)
+    result[place] = np.arange(n)
     return result
 
 
-def repeated_prefixes(text: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
-    """Whether the ``width`` elements from each start also follow another of the starts."""
-    order = starts[np.argsort(suffix_ranks(text.astype(np.int64) + 1)[starts], kind="stable")]
-    pairs = np.arange(len(order) - 1)
-    for i in range(width):
-        pairs = pairs[text[order[pairs] + i] == text[order[pairs + 1] + i]]
+def repeated_prefixes(text: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Whether the WIDTH bytes from each start also follow another of the starts."""
+    wanted = np.zeros(len(text), bool)
+    wanted[starts] = True
+    order = suffix_order(text.astype(np.int64) + 1)
+    order = order[wanted[order]]
+    # Eight bytes at a time: WIDTH is a multiple of eight.
+    words = np.lib.stride_tricks.sliding_window_view(np.append(text, np.zeros(7, np.uint8)), 8)
+    words = np.ascontiguousarray(words).view(np.uint64).ravel()
+    a, b = order[:-1], order[1:]
+    for i in range(0, WIDTH, 8):
+        same = words[a + i] == words[b + i]
+        a, b = a[same], b[same]
     found = np.zeros(len(text), bool)
-    found[order[pairs]] = found[order[pairs + 1]] = True
+    found[a] = found[b] = True
     return found[starts]
 
 
-def fragments(data: np.ndarray) -> tuple[np.ndarray, ...]:
-    """First and last start of the strings of each fragment, its anchor's hash and its own."""
+def fragments(data: np.ndarray, sizes: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """First and last start of the strings of each fragment, its anchor's hash and its own.
+
+    ``data`` may be several texts of the given sizes, which no string crosses.
+    """
+    left = len(data) - np.arange(len(data)) if sizes is None else np.repeat(np.cumsum(sizes), sizes) - np.arange(len(data))
     found = []
     for begin in range(0, len(data) - WIDTH + 1, STRETCH):
         part = data[begin : begin + STRETCH + WIDTH - 1]
@@ -98,8 +128,11 @@ def fragments(data: np.ndarray) -> tuple[np.ndarray, ...]:
             step = min(size, span - size)
             low, size = np.minimum(low[:-step], low[step:]), size + step
         anchor = (low & np.uint64(0xFFFFF)).astype(np.int64)
+        anchor[left[begin : begin + len(anchor)] < WIDTH] = -1
         first = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1]))
         last = np.append(first[1:], len(anchor)) - 1
+        inside = anchor[first] >= 0
+        first, last = first[inside], last[inside]
         own = _mix((sums[last + WIDTH] - sums[first]) * inverses[first] + (last - first).astype(np.uint64))
         found.append((first + begin, last + begin, grams[anchor[first]].view(np.int64), own.view(np.int64)))
     return tuple(np.concatenate(c) for c in zip(*found, strict=True)) if found else (np.zeros(0, np.int64),) * 4
@@ -121,7 +154,7 @@ def _repeats_in(rows: pd.DataFrame) -> pd.DataFrame:
     text, offsets = np.frombuffer(b"".join(rows["data"]), np.uint8), np.cumsum(sizes) - sizes
     n = sizes - WIDTH + 1
     starts = np.repeat(offsets - np.cumsum(n) + n, n) + np.arange(n.sum())
-    repeated, found = np.split(repeated_prefixes(text, starts, WIDTH), np.cumsum(n)[:-1]), []
+    repeated, found = np.split(repeated_prefixes(text, starts), np.cumsum(n)[:-1]), []
     for anchor, own, uses, flags in zip(rows["anchor"], rows["own"], rows["uses"], repeated, strict=True):
         if uses == 1 and flags.any():
             found.append((anchor, own, *_runs(flags)))
@@ -178,23 +211,34 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     )
 
     def read(batches):
+        def found(rows, texts):
+            sizes = np.array([len(t) for t in texts])
+            first, _, anchor, own = fragments(np.frombuffer(b"".join(texts), np.uint8), sizes)
+            row = np.array(rows)[np.searchsorted(np.cumsum(sizes), first, "right")]
+            return pa.RecordBatch.from_arrays([pa.array(row), pa.array(anchor), pa.array(own)], ["row", "anchor", "own"])
+
         for batch in batches:
+            rows, texts, size = [], [], 0
             for row, text in zip(batch.column(0).to_pylist(), texts_of(batch.column(1)), strict=True):
-                _, _, anchor, own = fragments(_bytes(text))
-                if len(own):
-                    _, at, n = np.unique(own, return_index=True, return_counts=True)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(at), row)), pa.array(anchor[at]), pa.array(own[at]), pa.array(n.astype(np.int64))], ["row", "anchor", "own", "n"]
-                    )
-
-    held = stored(rows.select("row", "text").mapInArrow(read, "row long, anchor long, own long, n long"), "anchors", compression="zstd")
-    seen = held.groupBy("anchor", "own").agg(F.sum("n").alias("uses"), F.min("row").alias("row"))
-    kinds = held.groupBy("anchor").agg(F.sum("n").alias("all"), F.min("own").alias("a"), F.max("own").alias("b")).where("all > 1").select("anchor")
+                text = text.encode("utf-8", "surrogatepass")
+                if len(text) >= WIDTH:
+                    rows.append(row)
+                    texts.append(text)
+                    size += len(text)
+                if size >= JOINED:
+                    yield found(rows, texts)
+                    rows, texts, size = [], [], 0
+            if rows:
+                yield found(rows, texts)
+
+    held = stored(rows.select("row", "text").mapInArrow(read, "row long, anchor long, own long"), "anchors", compression="zstd")
+    seen = held.groupBy("anchor", "own").agg(F.count(F.lit(1)).alias("uses"), F.min("row").alias("row"))
+    kinds = held.groupBy("anchor").count().where("count > 1").select("anchor")
     shared = stored(seen.join(kinds, "anchor"), "shared")
     per_anchor = shared.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"), F.count_if(F.col("uses") == 1).alias("singles"))
     uses = stored(shared.join(per_anchor, "anchor"), "uses")
     repeats = stored(_repeated_strings(rows.select("row", "text"), uses), "repeats")
-    per_row = held.select("row", "anchor", "own").join(repeats, ["anchor", "own"]).groupBy("row").agg(
+    per_row = held.join(repeats, ["anchor", "own"]).groupBy("row").agg(
         F.collect_set(F.struct("anchor", "own", "first", "last")).alias("repeats")
     )
 

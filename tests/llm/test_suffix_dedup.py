@@ -5,16 +5,16 @@ import numpy as np
 import pytest
 
 from ragline.llm import suffix_dedup
-from ragline.llm.suffix_dedup import remove_repeats, suffix_ranks
+from ragline.llm.suffix_dedup import remove_repeats, suffix_order
 
 
-def test_suffix_ranks_sort_all_suffixes():
+def test_suffixes_are_sorted_suffixes():
     pick = np.random.default_rng(2)
     for n in [*range(1, 40), 500]:
         for letters in (1, 2, 4):
             text = pick.integers(1, letters + 1, n)
             order = sorted(range(n), key=lambda i: text[i:].tolist())
-            assert suffix_ranks(text).tolist() == np.argsort(order).tolist()
+            assert suffix_order(text).tolist() == order
 
 
 def made_texts():
