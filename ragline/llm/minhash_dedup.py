@@ -27,11 +27,11 @@ WORDS = 5
 # 20 bands of 4 values miss a pair of similarity 0.85 once in two million times, and one of 0.8 once in 30,000.
 BANDS, BAND_VALUES = 20, 4
 # A sketch samples the smallest hash in each of SAMPLES ranges and has SKETCH_BITS parities.
-SAMPLES, SKETCH_BITS = 512, 1024
+SAMPLES, SKETCH_BITS = 2048, 4096
 # Nodes compared with as many others in one task.
 BLOCK_ROWS = 1024
 # Rows that a task compares within their buckets, and pairs whose sketches it holds at once.
-TABLE_ROWS, PAIRS_AT_ONCE = 10_000, 1 << 18
+TABLE_ROWS, PAIRS_AT_ONCE = 10_000, 1 << 15
 
 _RANDOM = np.random.default_rng(20)
 _ODD = _RANDOM.integers(0, 2**63, 512, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -89,12 +89,19 @@ def odd_sketch(hashes: np.ndarray) -> tuple[np.ndarray, int]:
     return np.packbits(bits.astype(np.uint8)), len(samples)
 
 
-def may_reach(ones: np.ndarray, a: np.ndarray, b: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Estimated similarity from the ones in an XOR of sketches, and whether ``percent`` is within four deviations."""
+def may_reach(ones: np.ndarray, samples: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Estimated similarity of pairs, and whether it may be ``percent``, within six deviations.
+
+    ``ones`` are those in the XOR of two sketches; ``samples`` and ``sizes`` are sums over both sets.
+    """
     apart = -SKETCH_BITS / 2 * np.log(np.maximum(1 - 2 * ones / SKETCH_BITS, 1e-3))
-    most, t = np.maximum(a, b), percent / 100
-    likeness = (a + b - apart) / 2 / most
-    return likeness, likeness >= t - 4 * np.sqrt(t * (1 - t) / most) - 0.03
+    t = percent / 100
+    union = sizes / (1 + t)
+    # Ranges that hold anything of the union; in small sets nearly every shingle is a sample.
+    ranges = SAMPLES * -np.expm1(-union / SAMPLES)
+    equal = (samples - apart) / 2
+    noise = np.sqrt(ranges * t * (1 - t) * (1 - ranges / union) + apart**2 / SKETCH_BITS / 2)
+    return equal / ranges, equal >= t * ranges - 6 * noise - 2
 
 
 def _sketches(docs: DataFrame) -> DataFrame:
@@ -151,7 +158,7 @@ def _nearest_pairs(rows: pd.DataFrame, percent: int, most: int) -> pd.DataFrame:
     """
     rows = rows.sort_values(["bucket", "x", "y"])
     group = rows.groupby(["bucket", "x", "y"], sort=False).ngroup().to_numpy()
-    key, root, samples = (rows[c].to_numpy() for c in ("key", "root", "samples"))
+    key, root, samples, sizes = (rows[c].to_numpy() for c in ("key", "root", "samples", "size"))
     sketch = np.frombuffer(b"".join(rows["sketch"]), np.uint64).reshape(len(rows), -1)
     asks, asked = np.flatnonzero(rows["asks"]), np.flatnonzero(rows["asked"])
     first, last = (np.searchsorted(group[asked], group[asks], side) for side in ("left", "right"))
@@ -163,7 +170,7 @@ def _nearest_pairs(rows: pd.DataFrame, percent: int, most: int) -> pd.DataFrame:
         apart = root[a] != root[b]
         a, b = a[apart], b[apart]
         ones = np.bitwise_count(sketch[a] ^ sketch[b]).sum(axis=1, dtype=np.int64)
-        likeness, good = may_reach(ones, samples[a], samples[b], percent)
+        likeness, good = may_reach(ones, samples[a] + samples[b], sizes[a] + sizes[b], percent)
         found.append(pd.DataFrame({"a": key[a], "b": key[b], "root": root[b], "likeness": likeness})[good])
     pairs = pd.concat(found).drop_duplicates(["a", "b"]).sort_values(["likeness", "b"], ascending=[False, True])
     place = pairs.groupby(["a", "root"]).cumcount()
@@ -198,7 +205,7 @@ def _still_apart(members: DataFrame, nodes: DataFrame, links: DataFrame, percent
     # Many small buckets share a task's table; a block of a large one has at most about 2 * BLOCK_ROWS rows.
     tables = F.lit(max(1, dealt.count() // TABLE_ROWS))
     table = F.pmod(F.xxhash64("bucket", "x", "y"), tables)
-    return dealt.join(nodes.select("key", "sketch", "samples"), "key").groupBy(table.alias("t")).applyInPandas(
+    return dealt.join(nodes.select("key", "sketch", "samples", "size"), "key").groupBy(table.alias("t")).applyInPandas(
         lambda rows: _nearest_pairs(rows, percent, most), "a long, b long, more boolean"
     )
 
@@ -214,7 +221,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     nodes = stored(
         read.where("key is not null").groupBy("key").agg(
             F.min("doc_id").alias("low_id"), F.first("bands").alias("bands"),
-            F.first("sketch").alias("sketch"), F.first("samples").alias("samples"),
+            F.first("sketch").alias("sketch"), F.first("samples").alias("samples"), F.first("n_shingles").alias("size"),
         ),
         "nodes",
     )
@@ -224,17 +231,19 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     # Each node and the first ones of its buckets: the likeliest pair is confirmed at once.
     first = members.where("key != first").select("key", "first").distinct()
-    sketch = nodes.select("key", "sketch", "samples")
-    pairs = first.join(sketch, "key").join(sketch.toDF("first", "sketch_f", "samples_f"), "first")
+    sketch = nodes.select("key", "sketch", "samples", "size")
+    pairs = first.join(sketch, "key").join(sketch.toDF("first", "sketch_f", "samples_f", "size_f"), "first")
 
     def likely(batches):
         for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, SKETCH_BITS // 8) for c in (2, 4))
+            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, SKETCH_BITS // 8) for c in (2, 3))
             ones = np.bitwise_count(a ^ b).sum(axis=1, dtype=np.int64)
-            likeness, good = may_reach(ones, batch.column(3).to_numpy(), batch.column(5).to_numpy(), percent)
+            likeness, good = may_reach(ones, batch.column(4).to_numpy(), batch.column(5).to_numpy(), percent)
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(likeness)], ["a", "b", "likeness"]).filter(pa.array(good))
 
-    likeliest = pairs.select("key", "first", "sketch", "samples", "sketch_f", "samples_f").mapInArrow(
+    likeliest = pairs.select(
+        "key", "first", "sketch", "sketch_f", F.col("samples") + F.col("samples_f"), F.col("size") + F.col("size_f")
+    ).mapInArrow(
         likely, "a long, b long, likeness double"
     ).groupBy("a").agg(F.max_by("b", F.struct("likeness", "b")).alias("b"))
 
