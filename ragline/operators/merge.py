@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ragline.operators.joins import last_per_key
 import uuid
 
-from ragline.sinks.publish import list_dirs, move, path_exists, publish, remove_own
+from ragline.sinks.publish import list_dirs, list_files, move, path_exists, publish, remove_own
 
 
 def merge_batch(spark: SparkSession, target: str, batch: DataFrame, batch_id: str) -> bool:
@@ -39,28 +39,28 @@ def merge_batch(spark: SparkSession, target: str, batch: DataFrame, batch_id: st
     return True
 
 
-def merge_batches(spark: SparkSession, target: str, rows: DataFrame, batch: str) -> list[str]:
+def merge_batches(spark: SparkSession, target: str, rows: DataFrame, batch: str, row_id: str = "rec_id") -> list[str]:
     """Merge many batches at once: ``rows`` holds a ``batch`` column naming each row's batch.
 
-    One write, partitioned by batch, into a staging folder of this run; then
-    each batch folder is moved into the table unless that batch was merged
-    before. Returns the batches merged now. The staging folder, made by this
-    run, is removed at the end.
+    Rows whose ``row_id`` the table already holds are left out, so a rerun changes
+    nothing and rows that arrive late for a merged batch are added to it. One write,
+    partitioned by batch, goes into a staging folder of this run; its files are then
+    moved into the table. Returns the batches that got rows. If a file cannot be
+    moved, the run fails and the staging folder keeps what was not moved.
     """
     parent, _, name = target.rstrip("/").rpartition("/")
     staging = f"{parent}/_{name}.batches-{uuid.uuid4().hex}"
+    if path_exists(spark, target) and list_dirs(spark, target):
+        rows = rows.join(spark.read.parquet(target).select(row_id), row_id, "left_anti")
     rows.withColumnRenamed(batch, "batch").write.partitionBy("batch").parquet(staging)
-    merged = []
-    try:
-        for folder in sorted(list_dirs(spark, staging)):
-            if not folder.startswith("batch=") or path_exists(spark, f"{target}/{folder}"):
-                continue
-            if path_exists(spark, target) or _make_dir(spark, target):
-                if move(spark, f"{staging}/{folder}", f"{target}/{folder}"):
-                    merged.append(folder.removeprefix("batch="))
-    finally:
-        remove_own(spark, staging)
-    return merged
+    folders = [f for f in sorted(list_dirs(spark, staging)) if f.startswith("batch=")]
+    for folder in folders:
+        _make_dir(spark, f"{target}/{folder}")
+        for file in list_files(spark, f"{staging}/{folder}"):
+            if not move(spark, f"{staging}/{folder}/{file}", f"{target}/{folder}/{file}"):
+                raise OSError(f"could not move {staging}/{folder}/{file} into {target}")
+    remove_own(spark, staging)
+    return [f.removeprefix("batch=") for f in folders]
 
 
 def _make_dir(spark: SparkSession, path: str) -> bool:

@@ -359,8 +359,8 @@ def enriched_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
 def enriched_lines_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """An enriched table keyed by file line, merged by arrival day; the latest delivery wins.
 
-    All days are merged in one pass over the deliveries; a day merged before
-    is left as it is, so rerunning changes nothing.
+    All days are merged in one pass over the deliveries; rows that the table
+    already holds are skipped, so rerunning changes nothing.
     """
     target = fresh_dir(spark, "enriched_by_line")
     rows = enriched_deliveries(spark, base_dir).withColumn("day", _utc_day(F.col("arrived_at")).cast("string"))

@@ -191,6 +191,8 @@ def kmeans_random_init(spark: SparkSession, base_dir: str, k: int = 100, seed: i
     points = real_points(spark, base_dir)
     start = K.random_centroids(points, k, seed)
     labels, run = K.kmeans_converge(points, start, max_rounds=K.CONVERGE_MAX_ROUNDS)
+    if not run.converged:
+        raise RuntimeError(f"centroids still moved after {K.CONVERGE_MAX_ROUNDS} rounds")
     centres = F.broadcast(K.centroid_frame(spark, run.labelling))
     return labels.join(centres, "cluster_id").select("point_id", "cluster_id", "centroid")
 

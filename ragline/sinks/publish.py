@@ -53,6 +53,13 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the data files directly under ``path``."""
+    fs, hpath, _ = _fs(spark, path)
+    names = [st.getPath().getName() for st in fs.listStatus(hpath) if st.isFile()]
+    return [n for n in names if not n.startswith((".", "_"))]
+
+
 def move(spark: SparkSession, source: str, target: str) -> bool:
     """Rename ``source`` to ``target`` on their file system; False if it could not be done."""
     fs, src, jvm = _fs(spark, source)

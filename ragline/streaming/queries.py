@@ -36,7 +36,9 @@ def key_counts_by_hour(stream: DataFrame, vocabulary=GENDER_WORDS) -> DataFrame:
     and key, which the fixed vocabulary keeps small.
     """
     keyed = extract_key(stream.withColumn("fields", split_fields("line")), vocabulary)
-    return keyed.groupBy(F.date_trunc("hour", "arrived_at").alias("hour_start"), "key").agg(
+    # Counted in seconds, so that hours are those of UTC in every session time zone.
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds(F.col("arrived_at").cast("timestamp")) / 3600) * 3600)
+    return keyed.groupBy(hour.alias("hour_start"), "key").agg(
         F.count(F.lit(1)).alias("rows")
     )
 

@@ -128,6 +128,33 @@ def test_rerunning_a_merged_batch_changes_nothing(spark, sf001, scratch):
     assert merged_table(spark, scratch).count() == rows.select("file_path", "line_no").distinct().count()
 
 
+def test_late_rows_of_a_merged_day_are_added(spark, scratch):
+    from ragline.operators.merge import merge_batches
+
+    # Invented deliveries.
+    rows = spark.createDataFrame([(1, "a", "d1"), (2, "b", "d1"), (3, "c", "d2")], "rec_id long, line string, day string")
+    assert merge_batches(spark, scratch, rows.where("rec_id = 1"), "day") == ["d1"]
+    assert merge_batches(spark, scratch, rows, "day") == ["d1", "d2"]
+    assert merge_batches(spark, scratch, rows, "day") == []
+    assert sorted(r.line for r in spark.read.parquet(scratch).collect()) == ["a", "b", "c"]
+
+
+def test_only_a_reached_lookup_line_needs_a_payload(spark):
+    from datetime import datetime
+
+    from ragline.plans import jobs
+    from ragline.session import fresh_dir
+
+    # Invented records and codes.
+    people_rows = [(1, "/table1/f", 0, datetime(2026, 1, 5), "7,Ann,Female,30")]
+    person = spark.createDataFrame(people_rows, "rec_id long, file_path string, line_no long, arrived_at timestamp, line string")
+    code = spark.createDataFrame([(0, "/table2/c", "Female,F1"), (1, "/table2/c", "Male")], "line_no long, file_path string, line string")
+    assert jobs.tagged_reduce_join(spark, person, code, fresh_dir(spark, "joined")).count() == 1
+    reached = code.union(spark.createDataFrame([(2, "/table2/c", "Female")], code.schema))
+    with pytest.raises(Exception, match="has no payload"):
+        jobs.tagged_reduce_join(spark, person, reached, fresh_dir(spark, "joined"))
+
+
 def test_lookup_change_touches_only_changed_keys(spark):
     from ragline.operators.keys import GENDER_WORDS
     from ragline.operators.merge import apply_changes, payload_changes
