@@ -274,6 +274,7 @@ class RoundStats:
     sse: dict[int, float]
     updated: Centroids | None
     shifts: dict[int, float]
+    tol: float = DEFAULT_TOLERANCE
 
     @property
     def vanished(self) -> list[int]:
@@ -281,7 +282,7 @@ class RoundStats:
 
     @property
     def n_converged(self) -> int:
-        return sum(1 for s in self.shifts.values() if s <= DEFAULT_TOLERANCE)
+        return sum(1 for s in self.shifts.values() if s <= self.tol)
 
     @property
     def cost(self) -> float:
@@ -383,7 +384,7 @@ def lloyd(
                 if cid in new:
                     diff = np.asarray(new[cid]) - row
                     shifts[cid] = math.sqrt(float(np.sum(diff * diff)))
-            stats = RoundStats(r, current, counts, errors, updated, shifts)
+            stats = RoundStats(r, current, counts, errors, updated, shifts, tol)
             run.rounds.append(stats)
             if on_update is not None and updated is not None:
                 on_update(r - 1, updated)
@@ -514,30 +515,11 @@ def hash_sample(points: DataFrame, row_id: str, fraction: float, seed: int = 0)
 def random_centroids(points: DataFrame, k: int, seed: int = 0, features: str = "features") -> Centroids:
     """``k`` distinct points chosen at random, numbered 0 to k-1.
 
-    Ranks points by a seeded hash and keeps the first ``2k``: each task keeps
-    its own top rows and only those reach the driver, so the table is never
-    sorted as a whole. Fewer than ``k`` centroids come back only if the
-    points hold fewer distinct values.
+    Distinct points are ranked by a seeded hash and the first ``k`` are kept: each task
+    keeps its own top rows, so the table is never sorted as a whole. Fewer than ``k``
+    centroids come back only if the points hold fewer distinct values.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    want = 2 * k
-    while True:
-        rows = (
-            points.select(features)
-            .orderBy(F.xxhash64(F.col(features), F.lit(seed)), F.col(features))
-            .limit(want)
-            .collect()
-        )
-        chosen: list[list[float]] = []
-        seen = set()
-        for r in rows:
-            vec = tuple(float(v) for v in r[features])
-            if vec not in seen:
-                seen.add(vec)
-                chosen.append(list(vec))
-            if len(chosen) == k:
-                break
-        if len(chosen) == k or len(rows) < want:
-            return Centroids.from_mapping(dict(enumerate(chosen)))
-        want *= 4
+    ranked = points.select(features).distinct().orderBy(F.xxhash64(F.col(features), F.lit(seed)), F.col(features))
+    return Centroids.from_mapping({i: [float(v) for v in r[features]] for i, r in enumerate(ranked.limit(k).collect())})

@@ -10,10 +10,11 @@ Four shapes are offered:
   record that equals *any* lookup key.
 
 Skew: a handful of keys can hold most fact rows (two words lead 80% of the
-person lines). The shuffle joins therefore split hot keys over several
-buckets: the fact side gets a deterministic salt from a hash of its row, and
-only the lookup rows of hot keys are replicated once per bucket. Broadcasts
-happen only behind a size check, with a shuffle join beyond it.
+person lines). The shuffle joins therefore split a key that holds more than a
+partition's fair share over several buckets, and replicate only that key's
+lookup rows. Null keys of a left join meet nothing, so they are spread over all
+partitions. Broadcasts happen only behind a size check, with a shuffle join
+beyond it.
 """
 
 from __future__ import annotations
@@ -29,13 +30,10 @@ from ragline.functions.text import first_in
 # Default limits for putting a lookup side into a broadcast.
 BROADCAST_MAX_ROWS = 1_000_000
 BROADCAST_MAX_BYTES = 64 * 1024 * 1024
-# A key holding more fact rows than this is split across several shuffle buckets.
-HOT_KEY_ROWS = 2_000_000
-MAX_BUCKETS_PER_KEY = 4096
-# Most hot keys tracked by name; the rest join unsalted, which stays exact.
-MAX_HOT_KEYS = 10_000
+# Share of the fact rows read to find hot keys.
+HOT_KEY_SAMPLE = 0.01
 # Most lookup keys turned into an in-memory set for the any-field join.
-ANY_FIELD_MAX_KEYS = 100_000
+ANY_FIELD_MAX_KEYS = 1_000
 
 SALT = "_salt"
 
@@ -65,112 +63,71 @@ def fits_broadcast(
 ) -> bool:
     """Whether ``df`` has at most ``max_rows`` rows and about ``max_bytes`` of text.
 
-    Each task stops after ``max_rows + 1`` rows, so a small lookup costs one
-    quick pass, and a large one is read at most once (its needed columns
-    only) before the answer is no.
+    One pass over ``df``; each task sends one row with its count and size.
     """
     size_terms = [
         F.coalesce(F.octet_length(F.col(f.name).cast("string")), F.lit(0))
         for f in df.schema.fields
     ]
     row_bytes = sum(size_terms[1:], size_terms[0]) if size_terms else F.lit(0)
-    probe = (
-        df.limit(max_rows + 1)
-        .agg(F.count(F.lit(1)).alias("n"), F.sum(row_bytes + F.lit(16)).alias("b"))
-        .collect()[0]
-    )
+    probe = df.agg(F.count(F.lit(1)).alias("n"), F.sum(row_bytes + F.lit(16)).alias("b")).first()
     return probe["n"] <= max_rows and (probe["b"] or 0) <= max_bytes
 
 
-def hot_keys(
-    fact: DataFrame,
-    on: str = "key",
-    rows_per_bucket: int = HOT_KEY_ROWS,
-    max_keys: int = MAX_HOT_KEYS,
-) -> dict:
-    """Keys holding more than ``rows_per_bucket`` rows, with how many buckets each needs.
+def _partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    One aggregation with a map-side partial count; only keys above the
-    threshold reach the driver, at most ``max_keys`` of them (the largest).
-    """
-    rows = (
-        fact.where(F.col(on).isNotNull())
-        .groupBy(on)
-        .count()
-        .where(F.col("count") > rows_per_bucket)
-        .orderBy(F.col("count").desc())
-        .limit(max_keys)
-        .collect()
-    )
-    return {
-        r[on]: min(MAX_BUCKETS_PER_KEY, math.ceil(r["count"] / rows_per_bucket)) for r in rows
-    }
 
+def hot_keys(fact: DataFrame, on: str = "key", fraction: float = HOT_KEY_SAMPLE) -> dict:
+    """Keys with over twice a shuffle partition's fair share of the rows, and the buckets each needs.
 
-def _bucket_map(buckets: Mapping) -> F.Column:
-    pairs = []
-    for k, n in buckets.items():
-        pairs += [F.lit(k), F.lit(int(n))]
-    return F.create_map(*pairs)
+    Fewer than half as many keys as there are partitions can be that frequent. They are
+    found in a sample, by one sketch per task; what the sample misses changes only the plan.
+    """
+    parts = _partitions(fact)
+    rows = fact.where(F.col(on).isNotNull()).select(F.col(on).alias("k")).sample(fraction, seed=1)
+    # The sketch's counts are off by less than half a fair share.
+    found = rows.agg(F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k(k, {parts}, {8 * parts})").alias("top")).first()
+    return {r["item"]: math.ceil(r["count"] * parts / found["n"]) for r in found["top"] or [] if r["count"] * parts > 2 * found["n"]}
 
 
-def _salted_join(
-    fact: DataFrame,
-    lookup: DataFrame,
-    on: str,
-    how: str,
-    hint: str | None,
-    buckets: Mapping | None,
-) -> DataFrame:
-    """Equi-join on ``on`` with hot keys spread over several salt buckets."""
-    if hint is not None:
-        lookup = lookup.hint(hint)
-    if not buckets:
-        return fact.join(lookup, on, how)
-    m = _bucket_map(buckets)
-    n_fact = F.coalesce(m[F.col(on)], F.lit(1))
-    row_hash = F.xxhash64(*[F.col(c) for c in fact.columns])
-    salted_fact = fact.withColumn(SALT, F.pmod(row_hash, n_fact).cast("int"))
-    n_lookup = F.coalesce(m[F.col(on)], F.lit(1))
-    salted_lookup = lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), n_lookup - 1)))
-    return salted_fact.join(salted_lookup, [on, SALT], how).drop(SALT)
-
-
-def join_sort_merge(
-    fact: DataFrame,
-    lookup: DataFrame,
-    on: str = "key",
-    hot: Mapping | None = None,
-    detect_hot: bool = True,
-) -> DataFrame:
+def _spread_join(fact: DataFrame, lookup: DataFrame, on: str, how: str, hint: str | None, hot: Mapping | None) -> DataFrame:
+    """Equi-join on ``on`` with hot keys, measured unless given, and null keys spread over buckets.
+
+    A fact row's bucket follows from its place in its input split, so equal rows part
+    ways and a repeated task deals its rows as before.
+    """
+    hot = hot_keys(fact, on) if hot is None else hot
+    buckets = F.lit(1)
+    if hot:
+        buckets = F.coalesce(F.create_map(*[F.lit(x) for pair in hot.items() for x in pair])[F.col(on)], buckets)
+    if hot or how == "left":
+        of_row = F.when(F.col(on).isNull(), F.lit(_partitions(fact))).otherwise(buckets)
+        fact = fact.withColumn(SALT, F.pmod(F.monotonically_increasing_id(), of_row).cast("int"))
+        lookup = lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), buckets - 1)))
+        return fact.join(lookup.hint(hint) if hint else lookup, [on, SALT], how).drop(SALT)
+    return fact.join(lookup.hint(hint) if hint else lookup, on, how)
+
+
+def join_sort_merge(fact: DataFrame, lookup: DataFrame, on: str = "key", hot: Mapping | None = None) -> DataFrame:
     """Many-to-many inner equi-join planned as a sort-merge join.
 
     Every lookup row of a key pairs with every fact row of that key. Both
     sides are shuffled on the key; sort-merge spills, so neither side has to
-    fit in memory. Hot keys (``hot``, or measured when ``detect_hot``) are
-    split over several buckets.
+    fit in memory. ``hot`` names the keys to split and their buckets; by default
+    they are measured, and an empty mapping splits none.
     """
-    if hot is None and detect_hot:
-        hot = hot_keys(fact, on)
-    return _salted_join(fact, lookup, on, "inner", "merge", hot)
+    return _spread_join(fact, lookup, on, "inner", "merge", hot)
 
 
-def join_shuffle_hash(
-    fact: DataFrame,
-    lookup: DataFrame,
-    on: str = "key",
-    hot: Mapping | None = None,
-    detect_hot: bool = True,
-) -> DataFrame:
+def join_shuffle_hash(fact: DataFrame, lookup: DataFrame, on: str = "key", hot: Mapping | None = None) -> DataFrame:
     """Many-to-many inner equi-join planned as a shuffled hash join.
 
     Same rows as :func:`join_sort_merge`. The lookup side of each partition
     is built into a hash table, so it suits a lookup much smaller than the
     facts but too large to broadcast.
     """
-    if hot is None and detect_hot:
-        hot = hot_keys(fact, on)
-    return _salted_join(fact, lookup, on, "inner", "shuffle_hash", hot)
+    return _spread_join(fact, lookup, on, "inner", "shuffle_hash", hot)
 
 
 def join_sized(
@@ -190,9 +147,7 @@ def join_sized(
         small = fits_broadcast(last)
     if small:
         return fact.join(F.broadcast(last), on, how)
-    if hot is None:
-        hot = hot_keys(fact, on)
-    return _salted_join(fact, last, on, how, None, hot)
+    return _spread_join(fact, last, on, how, None, hot)
 
 
 def lookup_left(
@@ -231,7 +186,6 @@ def join_broadcast(
 def join_any_field(
     fact: DataFrame,
     lookup: DataFrame,
-    row_id: str,
     fields: str = "fields",
     key: str = "key",
     payload: str = "payload",
@@ -245,19 +199,17 @@ def join_any_field(
     The last payload per key wins. At most one output row per fact row.
 
     With up to ``max_keys`` distinct keys, the keys become an in-memory set
-    and the join is a broadcast probe with no fact shuffle. Beyond that the
-    fields are exploded with their positions, joined to the keys, and the
-    leftmost match is kept per ``row_id`` (which must be unique).
+    and the facts stay in place. Beyond that the fields are exploded with
+    their positions, joined to the keys, and the leftmost match is kept for
+    every row. Both ways give the same rows.
     """
     last = last_per_key(lookup.select(key, payload, order), key, payload, order).drop(order)
-    few = last.select(key).limit(max_keys + 1).collect()
+    few = last.limit(max_keys + 1).collect()
     if len(few) <= max_keys:
-        words = [r[key] for r in few]
-        keyed = fact.withColumn(key, first_in(fields, words))
-        return join_sized(keyed, last, key, "inner", fits_broadcast(last), None)
-    exploded = fact.select(row_id, F.posexplode(fields).alias("_pos", key))
-    matched = join_sized(exploded, last, key, "inner", False, None)
-    best = matched.groupBy(row_id).agg(
-        F.min_by(F.struct(key, payload), "_pos").alias("_m")
-    )
-    return fact.join(best, row_id, "inner").select(*fact.columns, f"_m.{key}", f"_m.{payload}")
+        known = fact.sparkSession.createDataFrame(few, last.schema)
+        return fact.withColumn(key, first_in(fields, [r[key] for r in few])).join(F.broadcast(known), key)
+    numbered = fact.select(F.monotonically_increasing_id().alias("_row"), F.struct(*fact.columns).alias("_fact"))
+    exploded = numbered.select("_row", "_fact", F.posexplode(f"_fact.{fields}").alias("_pos", key))
+    matched = join_sized(exploded, last, key)
+    best = matched.groupBy("_row").agg(F.min_by(F.struct("_fact", key, payload), "_pos").alias("_m"))
+    return best.select("_m._fact.*", f"_m.{key}", f"_m.{payload}")

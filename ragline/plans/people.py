@@ -13,7 +13,9 @@ takes ``(spark, base_dir)`` and returns a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import time
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ragline.functions.text import batch_date, position_in, split_fields
@@ -127,6 +129,27 @@ def join_shuffle_hash_codes(spark: SparkSession, base_dir: str) -> DataFrame:
     return join_shuffle_hash(fact.drop("line"), lookup).select("rec_id", "code_line_no", "key", "payload")
 
 
+def skewed_key_join_timing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Seconds that the two shuffle joins take with the most frequent key split and unsplit.
+
+    One row per run, with the pairs it made and the fact rows of that key.
+    """
+    fact, lookup = _pair_inputs(spark, base_dir)
+    fact = fact.drop("line")
+    top = fact.groupBy("key").count().orderBy(F.desc("count"), "key").first()
+    split = {top["key"]: int(spark.conf.get("spark.sql.shuffle.partitions"))} if top else {}
+    runs = []
+    for kind, join in (("sort_merge", join_sort_merge), ("shuffle_hash", join_shuffle_hash)):
+        for hot in (split, {}):
+            made, start = Observation(), time.perf_counter()
+            pairs = join(fact, lookup, hot=hot).observe(made, F.count(F.lit(1)).alias("n"))
+            pairs.write.format("noop").mode("overwrite").save()
+            runs.append((kind, hot is split, made.get["n"], top["count"] if top else 0, time.perf_counter() - start))
+    return spark.createDataFrame(
+        runs, "join_kind string, hot_key_split boolean, rows bigint, hot_key_rows bigint, seconds double"
+    )
+
+
 def lookup_left_codes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every person line with its key's last payload, or null."""
     fact = keyed_facts(spark, base_dir).select("rec_id", "key")
@@ -147,7 +170,7 @@ def join_broadcast_codes(spark: SparkSession, base_dir: str) -> DataFrame:
 def join_any_field_codes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Person lines matched on their leftmost field equal to any lookup key, last payload winning."""
     fact = facts(spark, base_dir).select("rec_id", "fields")
-    return join_any_field(fact, codes(spark, base_dir), row_id="rec_id").select("rec_id", "key", "payload")
+    return join_any_field(fact, codes(spark, base_dir)).select("rec_id", "key", "payload")
 
 
 def unmatched_keyed_facts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -229,7 +252,7 @@ def daily_arrival_join_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def keyless_fact_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Person lines with no gender word, with why: empty, a near match, or no match."""
+    """A quarantine table of person lines with no gender word, with why: empty, a near match, or no match."""
     f = keyed_facts(spark, base_dir).where(F.col("key").isNull())
     folded = [w.lower() for w in GENDER_WORDS]
     # White space here is space, tab, line feed, vertical tab, form feed and carriage return.
@@ -238,7 +261,9 @@ def keyless_fact_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     reason = F.when(F.size("fields") == 0, "empty").when(F.col("line") == "", "empty").when(near, "near_match").otherwise(
         "no_match"
     )
-    return f.select("rec_id", "file_path", "line_no", "line", reason.alias("reason"))
+    quarantine = fresh_dir(spark, "keyless_lines")
+    f.select("rec_id", "file_path", "line_no", "line", reason.alias("reason")).write.parquet(quarantine)
+    return spark.read.parquet(quarantine)
 
 
 def lookup_line_check(spark: SparkSession, base_dir: str) -> DataFrame:

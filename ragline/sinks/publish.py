@@ -3,8 +3,8 @@
 A job writes into a hidden staging folder beside its target and renames it
 into place only once the write has committed. A stopped attempt therefore
 leaves nothing at the target path, and a rerun publishes a complete folder.
-Stale staging folders of stopped attempts stay hidden (their names start
-with ``_``) and are never read.
+A failed write removes its own staging folder; one left by a lost process stays
+hidden (its name starts with ``_``) and is never read.
 """
 
 from __future__ import annotations
@@ -37,7 +37,11 @@ def publish(spark: SparkSession, target: str, write: Callable[[str], None]) -> s
         raise FileExistsError(f"output folder already exists: {target}")
     parent, _, name = target.rstrip("/").rpartition("/")
     staging = f"{parent}/_{name}.attempt-{uuid.uuid4().hex}"
-    write(staging)
+    try:
+        write(staging)
+    except BaseException:
+        remove_own(spark, staging)
+        raise
     fs, src, jvm = _fs(spark, staging)
     dst = jvm.org.apache.hadoop.fs.Path(target)
     if not fs.rename(src, dst):

@@ -23,7 +23,8 @@ def read_text_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFram
 
     ``ord`` is a struct that sorts rows in file order even when a file is read
     in several splits: the file, the byte offset of the split, then a
-    monotonically increasing id within the split.
+    monotonically increasing id within the split. A byte-order mark that starts
+    a file tells its encoding and is not part of the first line.
     """
     if isinstance(paths, str):
         paths = [paths]
@@ -93,6 +94,16 @@ def scan_tagged_files(
     return scan_tagged([read_text_lines(spark, paths)], rules)
 
 
+def read_record_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Record or lookup files as ``rec_id, line_no, file_path, line``.
+
+    ``rec_id`` is unique for one read of the files; ``line_no`` is the struct that sorts
+    lines in file order (see :func:`read_text_lines`).
+    """
+    lines = read_text_lines(spark, paths)
+    return lines.select(F.col("ord.row").alias("rec_id"), F.col("ord").alias("line_no"), "file_path", "line")
+
+
 def read_point_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Point text files as ``point_id, file_path, line``; the id is unique for one read of the files."""
     lines = read_text_lines(spark, paths)

@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ragline.operators import clustering as K
+from ragline.plans.jobs import join_text_files
 from ragline.sinks.publish import publish
 from ragline.sinks.text import assignment_text, joined_text, read_snapshot, write_centroids, write_joined
 from ragline.sources.lines import scan_centroids, scan_delimited, scan_points
@@ -114,3 +115,23 @@ def test_kmeans_step_operator(spark):
     df = spark.createDataFrame([(i, [float(x), float(y)]) for i, (x, y) in enumerate([(0, 0), (2, 2), (10, 10), (12, 12)])], "point_id bigint, features array<double>")
     got = {r["cluster_id"]: (list(r["centroid"]), r["n"]) for r in K.kmeans_step(df, K.Centroids.from_mapping({0: [0, 0], 1: [10, 10]})).collect()}
     assert got == {0: ([1.0, 1.0], 2), 1: ([11.0, 11.0], 2)}
+
+
+def test_join_jobs_run_from_file_to_file(spark, tmp_path):
+    # Records and codes made up for the test.
+    for name, lines in (("table1", ["1,Ann,Female,30", "2,Bo,Male,41", "3,Cy,none,19"]), ("table2", ["Female,F", "Male,M1", "Male,M2", "none,N"])):
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "lines.csv").write_text("\n".join(lines) + "\n")
+    ann, bo, cy = "1,Ann,Female,30,F", "2,Bo,Male,41,M", "3,Cy,none,19,N"
+    expected = {
+        "tagged_reduce": [ann, bo + "1", bo + "2"],
+        "pair_shuffle": [f"({x})" for x in (ann, bo + "1", bo + "2")],
+        "broadcast_lookup": [f"({x})" for x in (ann, bo + "2")],
+        "any_field_broadcast": [ann, bo + "2", cy],
+    }
+    for job, lines in expected.items():
+        out = f"{tmp_path}/{job}"
+        join_text_files(spark, job, f"{tmp_path}/table1", f"{tmp_path}/table2", out)
+        assert sorted(r[0] for r in spark.read.text(out).collect()) == lines
+        with pytest.raises(FileExistsError):
+            join_text_files(spark, job, f"{tmp_path}/table1", f"{tmp_path}/table2", out)

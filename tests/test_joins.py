@@ -3,9 +3,9 @@ from collections import Counter
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from ragline.operators.joins import (
-    _salted_join,
     fits_broadcast,
     hot_keys,
     join_any_field,
@@ -72,20 +72,20 @@ def test_last_payload_joins(fact, lookup):
 
 
 def test_any_field_join_tries_later_fields(fact, lookup):
-    got = payloads(join_any_field(fact, lookup, row_id="rec_id"))
+    got = payloads(join_any_field(fact, lookup))
     assert got == Counter({(1, "F"): 1, (9, "F"): 1, (2, "M2"): 1, (3, "M2"): 1, (7, "O"): 1, (8, "F"): 1})
 
 
 def test_any_field_join_exploded_path_matches_set_path(fact, lookup):
-    small = payloads(join_any_field(fact, lookup, row_id="rec_id"))
-    large = payloads(join_any_field(fact, lookup, row_id="rec_id", max_keys=1))
+    small = payloads(join_any_field(fact, lookup))
+    large = payloads(join_any_field(fact, lookup, max_keys=1))
     assert small == large
 
 
 def test_empty_key_matches_inner_empty_fields(spark):
     fact = with_fields(spark.createDataFrame([(1, "a,,b"), (2, "a,b,"), (3, "")], "rec_id bigint, line string"))
     lookup = scan_lookup(spark.createDataFrame([(0, ",x")], "line_no bigint, line string"))
-    got = payloads(join_any_field(fact, lookup, row_id="rec_id"))
+    got = payloads(join_any_field(fact, lookup))
     assert got == Counter({(1, "x"): 1, (3, "x"): 1})
 
 
@@ -116,22 +116,45 @@ def test_join_hints_pick_their_strategies(spark, fact, lookup):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         keyed = filter_keyed(fact)
-        assert "SortMergeJoin" in _plan(join_sort_merge(keyed, lookup, detect_hot=False))
-        assert "ShuffledHashJoin" in _plan(join_shuffle_hash(keyed, lookup, detect_hot=False))
+        assert "SortMergeJoin" in _plan(join_sort_merge(keyed, lookup, hot={}))
+        assert "ShuffledHashJoin" in _plan(join_shuffle_hash(keyed, lookup, hot={}))
         broadcast = _plan(join_broadcast(keyed, lookup, small=True))
         assert "BroadcastHashJoin" in broadcast and "SortMergeJoin" not in broadcast
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
 
 
-def test_hot_keys_are_split_without_changing_rows(fact, lookup):
+def test_hot_keys_are_split_without_changing_rows(spark, fact, lookup):
     keyed = filter_keyed(fact)
-    hot = hot_keys(keyed, rows_per_bucket=1)
-    assert hot["Female"] == 4
-    salted = join_sort_merge(keyed, lookup, hot=hot)
-    assert payloads(salted) == payloads(join_sort_merge(keyed, lookup, detect_hot=False))
-    left = _salted_join(extract_key(fact), last_per_key(lookup).drop("ord"), "key", "left", None, hot)
-    assert payloads(left) == payloads(lookup_left(extract_key(fact), lookup))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Four of seven keyed records are Female.
+    assert hot_keys(keyed, fraction=1.0)["Female"] == -(-4 * parts // 7)
+    hot = {"Female": 3, "Male": 2}
+    assert payloads(join_sort_merge(keyed, lookup, hot=hot)) == payloads(join_sort_merge(keyed, lookup, hot={}))
+    left = lookup_left(extract_key(fact), lookup, small=False, hot=hot)
+    assert payloads(left) == payloads(lookup_left(extract_key(fact), lookup, small=True))
+
+
+def test_null_keys_and_equal_rows_are_spread(spark, lookup):
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = spark.range(4000).select(F.when(F.col("id") % 2 == 0, "Male").alias("key"))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        joined = lookup_left(rows, lookup, small=False, hot={"Male": parts})
+        dealt = joined.groupBy("key", F.spark_partition_id().alias("p")).count().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    for key in (None, "Male"):
+        counts = [r["count"] for r in dealt if r["key"] == key]
+        assert sum(counts) == 2000 and len(counts) >= parts // 3
+
+
+def test_any_field_join_keeps_repeated_and_null_ids(spark, lookup):
+    rows = [(None, "x,Female"), (None, "Male"), (1, "Other,Male"), (1, "Male,Female"), (1, "none")]
+    fact = with_fields(spark.createDataFrame(rows, "rec_id bigint, line string"))
+    expected = Counter({(None, "F"): 1, (None, "M2"): 1, (1, "O"): 1, (1, "M2"): 1})
+    assert payloads(join_any_field(fact, lookup)) == expected
+    assert payloads(join_any_field(fact, lookup, max_keys=1)) == expected
 
 
 def test_broadcast_check_counts_rows_and_bytes(spark):
@@ -159,7 +182,7 @@ def test_join_laws(spark, lines, codes):
     if len({k for k, _ in codes}) == len(codes):
         assert payloads(join_broadcast(keyed, lookup)) == smj
     lookup_keys = sorted({r["key"] for r in lookup.collect()})
-    any_field = payloads(join_any_field(fact.select("rec_id", "fields"), lookup, row_id="rec_id"))
+    any_field = payloads(join_any_field(fact.select("rec_id", "fields"), lookup))
     assert any_field == payloads(join_broadcast(filter_keyed(fact, lookup_keys), lookup))
 
 
@@ -179,7 +202,7 @@ def test_salted_joins_keep_their_strategies(spark, fact, lookup):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         keyed = filter_keyed(fact)
-        hot = hot_keys(keyed, rows_per_bucket=1)
+        hot = {"Female": 4}
         assert "SortMergeJoin" in _plan(join_sort_merge(keyed, lookup, hot=hot))
         assert "ShuffledHashJoin" in _plan(join_shuffle_hash(keyed, lookup, hot=hot))
     finally:

@@ -233,6 +233,6 @@ def test_any_field_join_paths_agree_on_the_tables(spark, sf001):
     fact = people.facts(spark, sf001).select("rec_id", "fields")
     lookup = people.codes(spark, sf001)
     cols = ["rec_id", "key", "payload"]
-    as_set = Counter(tuple(r) for r in join_any_field(fact, lookup, row_id="rec_id").select(cols).collect())
-    exploded = Counter(tuple(r) for r in join_any_field(fact, lookup, row_id="rec_id", max_keys=1).select(cols).collect())
+    as_set = Counter(tuple(r) for r in join_any_field(fact, lookup).select(cols).collect())
+    exploded = Counter(tuple(r) for r in join_any_field(fact, lookup, max_keys=1).select(cols).collect())
     assert as_set == exploded and sum(as_set.values()) > 0
