@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -238,15 +238,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, score: str = "score")
 
     A column of that name is replaced. Rows pass through unchanged, in their order.
     """
-    rows = docs.drop(score)
-    source = rows.select(F.struct("*").alias("row"), F.col("text").cast("string").alias("text"))
 
-    def read(batches):
+    def read(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         features = model.scorer()
-        for batch in batches:
-            found = np.array([features(t) for t in texts_of(batch.column(1))]).reshape(-1, len(model.weights))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(model.score(found))], ["row", "score"])
+        for column in columns:
+            found = np.array([features(t) for t in texts_of(column)]).reshape(-1, len(model.weights))
+            yield pa.array(model.score(found), pa.float64())
 
-    kind = rows.select(F.struct("*").alias("row")).schema["row"].dataType.simpleString()
-    scored = source.mapInArrow(read, f"row {kind}, score double")
-    return scored.select(*[F.col("row").getField(c).alias(c) for c in rows.columns], F.col("score").alias(score))
+    # Only texts go to Python. Marked so that a filter on the score does not read the texts again.
+    scored = F.arrow_udf(read, "double").asNondeterministic()
+    return docs.drop(score).withColumn(score, scored(F.col("text").cast("string")))
