@@ -151,6 +151,13 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.mapInArrow(compare, "a long, b long")
 
 
+def _likeliest(pairs: pd.DataFrame, most: int) -> tuple[pd.DataFrame, bool]:
+    """The ``most`` likeliest partners of each node in each other component, and whether some were left."""
+    pairs = pairs.drop_duplicates(["a", "b"]).sort_values(["likeness", "b"], ascending=[False, True])
+    place = pairs.groupby(["a", "root"]).cumcount()
+    return pairs[place < most], bool((place >= most).any())
+
+
 def _nearest_pairs(rows: pd.DataFrame, percent: int, most: int) -> pd.DataFrame:
     """For every asking node and each other component, its ``most`` likeliest partners; ``more`` if some were left.
 
@@ -162,7 +169,7 @@ def _nearest_pairs(rows: pd.DataFrame, percent: int, most: int) -> pd.DataFrame:
     sketch = np.frombuffer(b"".join(rows["sketch"]), np.uint64).reshape(len(rows), -1)
     asks, asked = np.flatnonzero(rows["asks"]), np.flatnonzero(rows["asked"])
     first, last = (np.searchsorted(group[asked], group[asks], side) for side in ("left", "right"))
-    found, ends = [], np.cumsum(last - first)
+    found, more, ends = [], False, np.cumsum(last - first)
     for part in np.split(np.arange(len(asks)), np.flatnonzero(np.diff(ends // PAIRS_AT_ONCE)) + 1):
         n = (last - first)[part]
         a = np.repeat(asks[part], n)
@@ -171,12 +178,13 @@ def _nearest_pairs(rows: pd.DataFrame, percent: int, most: int) -> pd.DataFrame:
         a, b = a[apart], b[apart]
         ones = np.bitwise_count(sketch[a] ^ sketch[b]).sum(axis=1, dtype=np.int64)
         likeness, good = may_reach(ones, samples[a] + samples[b], sizes[a] + sizes[b], percent)
-        found.append(pd.DataFrame({"a": key[a], "b": key[b], "root": root[b], "likeness": likeness})[good])
-    pairs = pd.concat(found).drop_duplicates(["a", "b"]).sort_values(["likeness", "b"], ascending=[False, True])
-    place = pairs.groupby(["a", "root"]).cumcount()
-    near = pairs[place < most]
+        # Chosen part by part, so the pairs of a large group are never held together.
+        near, left = _likeliest(pd.DataFrame({"a": key[a], "b": key[b], "root": root[b], "likeness": likeness})[good], most)
+        found.append(near)
+        more |= left
+    near, left = _likeliest(pd.concat(found), most)
     low, high = np.minimum(near["a"], near["b"]), np.maximum(near["a"], near["b"])
-    return pd.DataFrame({"a": low, "b": high, "more": bool((place >= most).any())})
+    return pd.DataFrame({"a": low, "b": high, "more": more or left})
 
 
 def _still_apart(members: DataFrame, nodes: DataFrame, links: DataFrame, percent: int, most: int) -> DataFrame:
