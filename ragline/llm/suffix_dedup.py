@@ -12,7 +12,7 @@ with equal prefixes of WIDTH bytes are the repeats.
 
 from __future__ import annotations
 
-import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -206,9 +206,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     A null text is empty; columns of these names are replaced, and all rows are kept.
     """
     names = ("kept", "n_bytes", "n_removed", "n_spans")
-    rows = docs.drop(*names).select(
-        F.xxhash64("doc_id", "text").alias("row"), F.col("text").cast("string").alias("text"), F.struct(*docs.drop(*names).columns).alias("all")
-    )
+    row = F.xxhash64("doc_id", "text").alias("row")
+    texts = docs.select(row, F.col("text").cast("string").alias("text"))
 
     def read(batches):
         def found(rows, texts):
@@ -231,44 +230,50 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             if rows:
                 yield found(rows, texts)
 
-    held = stored(rows.select("row", "text").mapInArrow(read, "row long, anchor long, own long"), "anchors", compression="zstd")
+    held = stored(texts.mapInArrow(read, "row long, anchor long, own long"), "anchors", compression="zstd")
     seen = held.groupBy("anchor", "own").agg(F.count(F.lit(1)).alias("uses"), F.min("row").alias("row"))
     kinds = held.groupBy("anchor").count().where("count > 1").select("anchor")
     shared = stored(seen.join(kinds, "anchor"), "shared")
     per_anchor = shared.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"), F.count_if(F.col("uses") == 1).alias("singles"))
     uses = stored(shared.join(per_anchor, "anchor"), "uses")
-    repeats = stored(_repeated_strings(rows.select("row", "text"), uses), "repeats")
+    repeats = stored(_repeated_strings(texts, uses), "repeats")
     per_row = held.join(repeats, ["anchor", "own"]).groupBy("row").agg(
         F.collect_set(F.struct("anchor", "own", "first", "last")).alias("repeats")
     )
 
-    def apply(batches):
-        for batch in batches:
+    def cut(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for column, repeats_of in columns:
             kept, counts = [], []
-            for text, repeats in zip(texts_of(batch.column(1)), batch.column(2), strict=True):
+            for text, repeats in zip(texts_of(column), repeats_of, strict=True):
+                if not repeats.is_valid:
+                    kept.append(None)
+                    counts.append((0, 0))
+                    continue
                 data = _bytes(text)
-                if repeats.is_valid:
-                    edge = np.zeros(len(data) + 1, np.int64)
-                    known = {(r["anchor"], r["own"]): (r["first"], r["last"]) for r in repeats.as_py()}
-                    for first, last, anchor, own in zip(*(c.tolist() for c in fragments(data)), strict=True):
-                        runs = known.get((anchor, own))
-                        if runs:
-                            for a, b in [(0, last - first)] if runs[0] is None else zip(*runs, strict=True):
-                                edge[first + a] += 1
-                                edge[first + b + WIDTH] -= 1
-                    gone = np.cumsum(edge)[:-1] > 0
-                    kept.append(data[~gone].tobytes())
-                    counts.append((len(data), int(gone.sum()), len(_runs(gone)[0])))
-                else:
-                    kept.append(data.tobytes())
-                    counts.append((len(data), 0, 0))
-            columns = zip(*counts, strict=True) if counts else [[]] * 3
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(kept, pa.binary()), *(pa.array(c, pa.int64()) for c in columns)], ["all", *names]
+                edge = np.zeros(len(data) + 1, np.int64)
+                known = {(r["anchor"], r["own"]): (r["first"], r["last"]) for r in repeats.as_py()}
+                for first, last, anchor, own in zip(*(c.tolist() for c in fragments(data)), strict=True):
+                    runs = known.get((anchor, own))
+                    if runs:
+                        for a, b in [(0, last - first)] if runs[0] is None else zip(*runs, strict=True):
+                            edge[first + a] += 1
+                            edge[first + b + WIDTH] -= 1
+                gone = np.cumsum(edge)[:-1] > 0
+                kept.append(data[~gone].tobytes())
+                counts.append((int(gone.sum()), len(_runs(gone)[0])))
+            removed, spans = zip(*counts, strict=True) if counts else ((), ())
+            yield pa.StructArray.from_arrays(
+                [pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64())], ["kept", "n_removed", "n_spans"]
             )
 
-    kind = rows.schema["all"].dataType.simpleString()
-    done = rows.join(per_row, "row", "left").select("all", "text", "repeats").mapInArrow(
-        apply, f"all {kind}, kept binary, n_bytes long, n_removed long, n_spans long"
+    # Texts without repeats stay out of Python. Marked so that a filter on the result does not cut again.
+    cut_text = F.arrow_udf(cut, "kept binary, n_removed long, n_spans long").asNondeterministic()
+    # The struct keeps columns of the table apart from those added here.
+    rows = docs.select(row, F.struct(*[c for c in docs.columns if c not in names]).alias("all"))
+    text = F.col("all")["text"].cast("string")
+    done = rows.join(per_row, "row", "left").withColumn("cut", cut_text(F.when(F.col("repeats").isNotNull(), text), "repeats"))
+    whole = F.coalesce(text, F.lit("")).cast("binary")
+    return done.select(
+        *[F.col("all")[c].alias(c) for c in docs.columns if c not in names],
+        F.coalesce("cut.kept", whole).alias("kept"), F.octet_length(whole).cast("long").alias("n_bytes"), "cut.n_removed", "cut.n_spans",
     )
-    return done.select(*[F.col("all").getField(c).alias(c) for c in docs.columns if c not in names], *names)
