@@ -16,7 +16,7 @@ from ragline.llm.packing import pack_documents
 from ragline.llm.suffix_dedup import remove_repeats
 from ragline.llm.tokens import tokenizer_file
 from ragline.llm.toxicity import fit_toxicity, score_toxicity
-from ragline.session import fresh_dir, table
+from ragline.session import fresh_dir, table, with_places
 
 TOXIC_FROM = 0.3
 
@@ -29,9 +29,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group that shares 80 of 100 word shingles, that of the smallest id."""
-    going = near_duplicates(docs, percent=80).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(going, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group that shares 80 of 100 word shingles, the first of the smallest id.
+
+    Rows are told apart by their place, as an id may be delivered twice or have two texts.
+    """
+    placed = with_places(docs, "place_")
+    going = near_duplicates(placed, percent=80, place="place_").where(~F.col("kept")).select(F.col("place").alias("place_"))
+    return placed.join(going, "place_", "left_anti").select(*docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -104,13 +104,13 @@ def may_reach(ones: np.ndarray, samples: np.ndarray, sizes: np.ndarray, percent:
     return equal / ranges, equal >= t * ranges - 6 * noise - 2
 
 
-def _sketches(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``key`` (a hash of the set), ``n_shingles``, ``bands``, ``sketch`` and ``samples``."""
+def _sketches(docs: DataFrame, place: str | None) -> DataFrame:
+    """``doc_id``, ``place``, ``key`` (a hash of the set), ``n_shingles``, ``bands``, ``sketch`` and ``samples``."""
 
     def read(batches):
         for batch in batches:
             rows = []
-            for text in texts_of(batch.column(1)):
+            for text in texts_of(batch.column(2)):
                 hashes = shingle_hashes(text)
                 if len(hashes):
                     sketch, samples = odd_sketch(hashes)
@@ -120,12 +120,13 @@ def _sketches(docs: DataFrame) -> DataFrame:
             kinds = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary(), pa.int64()]
             columns = zip(*rows, strict=True) if rows else [[]] * 5
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array(list(c), k) for c, k in zip(columns, kinds, strict=True))],
-                ["doc_id", "key", "n_shingles", "bands", "sketch", "samples"],
+                [*batch.columns[:2], *(pa.array(list(c), k) for c, k in zip(columns, kinds, strict=True))],
+                ["doc_id", "place", "key", "n_shingles", "bands", "sketch", "samples"],
             )
 
-    source = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return source.mapInArrow(read, "doc_id long, key long, n_shingles long, bands array<long>, sketch binary, samples long")
+    at = F.col(place) if place else F.monotonically_increasing_id()
+    source = docs.select(F.col("doc_id").cast("long"), at.alias("place"), F.col("text").cast("string"))
+    return source.mapInArrow(read, "doc_id long, place long, key long, n_shingles long, bands array<long>, sketch binary, samples long")
 
 
 def set_key(hashes: np.ndarray) -> int:
@@ -218,17 +219,21 @@ def _still_apart(members: DataFrame, nodes: DataFrame, links: DataFrame, percent
     )
 
 
-def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = 80, place: str | None = None) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row of ``docs``.
 
     Two documents are linked when their sets of five-word shingles share at least ``percent`` of
-    their union. A component is named after its smallest ``doc_id``, which is the one kept. A
-    null, empty or blank text has no shingles and no links, and is kept.
+    their union. A component is named after its smallest ``doc_id``, and one row of that id is kept:
+    the first, also when the id is repeated. A null, empty or blank text has no shingles and no
+    links, and is kept. ``place`` names a column of distinct whole numbers that order the rows;
+    it is returned too, to tell rows of one id apart.
     """
-    read = stored(_sketches(docs), "sketches")
+    read = stored(_sketches(docs, place), "sketches")
+    # Null ids come last.
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "place")
     nodes = stored(
         read.where("key is not null").groupBy("key").agg(
-            F.min("doc_id").alias("low_id"), F.first("bands").alias("bands"),
+            F.min("doc_id").alias("low_id"), F.min(row).alias("low"), F.first("bands").alias("bands"),
             F.first("sketch").alias("sketch"), F.first("samples").alias("samples"), F.first("n_shingles").alias("size"),
         ),
         "nodes",
@@ -279,10 +284,10 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
         most *= 16
 
     roots = connected_components(links).withColumnRenamed("node", "key")
-    placed = nodes.select("key", "low_id").join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
-    lowest = placed.groupBy("root").agg(F.min("low_id").alias("component_id"))
-    known = placed.join(lowest, "root").select("key", "component_id")
-    component = F.coalesce("component_id", "doc_id")
-    return read.select("doc_id", "key", "n_shingles").join(known, "key", "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
+    placed = nodes.select("key", "low").join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
+    lowest = placed.groupBy("root").agg(F.min("low").alias("first"))
+    known = placed.join(lowest, "root").select("key", "first")
+    return read.select("doc_id", "place", "key", "n_shingles").join(known, "key", "left").select(
+        "doc_id", *(["place"] if place else []), "n_shingles", F.coalesce("first.doc_id", "doc_id").alias("component_id"),
+        F.coalesce(F.col("first.place") == F.col("place"), F.lit(True)).alias("kept"),
     )

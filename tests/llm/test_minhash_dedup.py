@@ -48,3 +48,12 @@ def test_components_equal_those_of_all_pairs(spark, monkeypatch, block_rows):
 
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_one_row_of_a_repeated_id_is_kept(spark):
+    words = " ".join(f"w{i}" for i in range(90))
+    rows = [(1, words, 7), (1, words, 5), (1, "quite another text of some words", 6), (2, words + " more", 4), (None, "no id at all here", 3), (None, "no id at all here", 2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, at long")
+    found = {r.place: (r.component_id, r.kept) for r in near_duplicates(docs, 85, place="at").collect()}
+    assert found == {7: (1, False), 5: (1, True), 6: (1, True), 4: (1, False), 3: (None, False), 2: (None, True)}
+    assert sum(r.kept for r in near_duplicates(docs, 85).collect()) == 3

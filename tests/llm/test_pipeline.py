@@ -37,3 +37,15 @@ def test_stages_keep_clean_documents_and_drop_the_rest(spark, scratch):
             assert found.keys() == kept.keys()
             assert all(abs(len(found[i] or "") - len(kept[i] or "")) < 4 for i in kept)
     assert {r.doc_id for r in docs.collect()} == set(kept)
+
+
+def test_repeated_rows_leave_one_whole_document(spark, scratch):
+    # Made-up documents: one comes twice, and one id has two texts, of which one is a near copy.
+    pick = random.Random(3)
+    a, b, c = (" ".join("".join(pick.choices("aeiorstlnmd", k=6)) for _ in range(90)) for _ in range(3))
+    rows = [(1, a), (1, a), (2, b), (3, b + " more"), (3, c)]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(3).write.parquet(f"{scratch}/0")
+    docs = spark.read.parquet(f"{scratch}/0")
+    corpus_pipeline.drop_near_copies(spark, docs, scratch).write.parquet(f"{scratch}/1")
+    left = corpus_pipeline.cut_repeats(spark, spark.read.parquet(f"{scratch}/1"), scratch)
+    assert sorted((r.doc_id, r.text) for r in left.collect()) == [(1, a), (2, b), (3, c)]
