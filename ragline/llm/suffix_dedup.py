@@ -220,13 +220,15 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             rows, texts, size = [], [], 0
             for row, text in zip(batch.column(0).to_pylist(), texts_of(batch.column(1)), strict=True):
                 text = text.encode("utf-8", "surrogatepass")
-                if len(text) >= WIDTH:
-                    rows.append(row)
-                    texts.append(text)
-                    size += len(text)
-                if size >= JOINED:
+                if len(text) < WIDTH:
+                    continue
+                # Joined texts fit in a stretch: only a text alone is cut, at the same places whenever it is read.
+                if rows and size + len(text) > min(JOINED, STRETCH):
                     yield found(rows, texts)
                     rows, texts, size = [], [], 0
+                rows.append(row)
+                texts.append(text)
+                size += len(text)
             if rows:
                 yield found(rows, texts)
 

@@ -57,3 +57,12 @@ def test_long_texts_empty_tables_and_equal_rows(spark, monkeypatch):
     docs = spark.createDataFrame([(1, long), (2, long[1000:3000]), (5, "q" * 300), (5, "q" * 300)], "doc_id long, text string")
     assert sorted((r.doc_id, r.n_removed) for r in remove_repeats(docs).collect()) == [(1, 2000), (2, 2000), (5, 300), (5, 300)]
     assert remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_long_text_after_a_short_one(spark):
+    # Made-up texts; the long one is over two stretches, and its first 900,000 bytes hold a passage twice.
+    pick = random.Random(9)
+    short, long = ("".join(pick.choices("abcdefgh", k=n)) for n in (5000, 1_200_000))
+    long = long[:900_000] + long[524_000:525_000] + long[900_000:] + short[:300]
+    docs = spark.createDataFrame([(1, short), (2, long)], "doc_id long, text string").coalesce(1)
+    assert sorted((r.doc_id, r.n_removed) for r in remove_repeats(docs).collect()) == [(1, 300), (2, 2300)]
