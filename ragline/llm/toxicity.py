@@ -36,6 +36,26 @@ _WORD = re.compile(r"[^\W\d_]+")
 _QUOTES = re.compile("[\"“”„«»]")
 
 
+def quoted_words(text: str, starts: np.ndarray) -> np.ndarray:
+    """Whether each word, given by its start, has an opening and a closing mark within WINDOW words.
+
+    A mark right after a word and before no other, like an inch sign, does not open; one right
+    before a word and after none does not close. Marks around the whole text quote nothing.
+    """
+    quoted, opened = np.zeros(len(starts), bool), None
+    for m in _QUOTES.finditer(text):
+        before, after = text[: m.start()][-1:], text[m.end() : m.end() + 1]
+        place = int(np.searchsorted(starts, m.start()))
+        touches = bool(before) and not before.isspace()
+        if opened is not None and (touches or not after.strip()):
+            if opened or place < len(starts):
+                quoted[max(opened, place - WINDOW) : min(place, opened + WINDOW)] = True
+            opened = None
+        elif after.isalnum() or not touches:
+            opened = place
+    return quoted
+
+
 class LexiconAutomaton:
     """Finds the term that a word spells with at most one edit after its first letter.
 
@@ -134,13 +154,14 @@ class ToxicityModel:
                     hits.append(word)
             if not hits:
                 return [1.0, 0.0, 0.0, 0.0, 0.0, 0.0]
-            found, quotes = {w: seen[w] for w in hits}, [m.start() for m in _QUOTES.finditer(text)]
+            found, marks = {w: seen[w] for w in hits}, _QUOTES.search(text)
+            inside = quoted_words(text, np.array([m.start() for m in _WORD.finditer(text)])) if marks else None
             exact = edited = quoted = 0.0
             places, n = [], 0
             for n, m in enumerate(_WORD.finditer(text), 1):
                 if m[0] in found:
                     edits, term = found[m[0]]
-                    if np.searchsorted(quotes, m.start()) % 2:
+                    if marks and inside[n - 1]:
                         quoted += values[term]
                     elif edits:
                         edited += values[term]

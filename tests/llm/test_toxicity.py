@@ -1,8 +1,11 @@
 import random
+import re
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from ragline.llm.toxicity import LexiconAutomaton, fit_toxicity, score_toxicity
+from ragline.llm.toxicity import LexiconAutomaton, ToxicityModel, fit_toxicity, score_toxicity
 
 
 def edits(a, b):
@@ -52,3 +55,22 @@ def test_held_out_documents_are_told_apart(spark):
     unlabelled = fit_toxicity(docs, known.limit(0))
     assert {r.score for r in score_toxicity(docs, unlabelled).collect()} == {0.5}
     assert score_toxicity(docs.limit(0), model).count() == 0
+
+
+# Made-up texts; "grumblefoot" stands for an insult.
+@pytest.mark.parametrize("text, quoted", [
+    ('they said "you grumblefoot" and left', True),
+    ("they said « you grumblefoot » and left", True),
+    ('they said "no," then "you grumblefoot," and left', True),
+    ('they said "no" you grumblefoot and "yes" too', False),
+    ('a 5" pipe, you grumblefoot', False),
+    ('a 5" pipe, you grumblefoot, and a 7" one', False),
+    ('so "what, you grumblefoot', False),
+    ('"you are all a grumblefoot"', False),
+    ('so "' + "word " * 30 + "grumblefoot " + "word " * 30 + 'end" they said', False),
+])
+def test_a_hit_is_quoted_between_near_marks_only(text, quoted):
+    features = ToxicityModel({"grumblefoot": 3.0}, np.zeros(6)).scorer()(text)
+    plain = ToxicityModel({"grumblefoot": 3.0}, np.zeros(6)).scorer()(re.sub('["«»]', "", text))
+    assert (features[3] > 0) == quoted
+    assert quoted or features == plain
