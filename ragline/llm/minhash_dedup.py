@@ -100,7 +100,10 @@ def may_reach(ones: np.ndarray, samples: np.ndarray, sizes: np.ndarray, percent:
     # Ranges that hold anything of the union; in small sets nearly every shingle is a sample.
     ranges = SAMPLES * -np.expm1(-union / SAMPLES)
     equal = (samples - apart) / 2
-    noise = np.sqrt(ranges * t * (1 - t) * (1 - ranges / union) + apart**2 / SKETCH_BITS / 2)
+    # The number of ranges that hold anything varies too, like that of urns hit by balls.
+    load = union / SAMPLES
+    hit = SAMPLES * (np.exp(-load) - (1 + load) * np.exp(-2 * load))
+    noise = np.sqrt(ranges * t * (1 - t) * (1 - ranges / union) + t**2 * hit + apart**2 / SKETCH_BITS / 2)
     return equal / ranges, equal >= t * ranges - 6 * noise - 2
 
 

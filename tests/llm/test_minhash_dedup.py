@@ -1,10 +1,11 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from ragline.llm import minhash_dedup
-from ragline.llm.minhash_dedup import near_duplicates
+from ragline.llm.minhash_dedup import may_reach, near_duplicates, odd_sketch
 
 
 def shingles(text):
@@ -57,3 +58,14 @@ def test_one_row_of_a_repeated_id_is_kept(spark):
     found = {r.place: (r.component_id, r.kept) for r in near_duplicates(docs, 85, place="at").collect()}
     assert found == {7: (1, False), 5: (1, True), 6: (1, True), 4: (1, False), 3: (None, False), 2: (None, True)}
     assert sum(r.kept for r in near_duplicates(docs, 85).collect()) == 3
+
+
+def test_sketches_lose_no_pair_at_the_threshold():
+    random = np.random.default_rng(3)
+    ones, samples = [], []
+    for _ in range(12_000):
+        union = random.integers(0, 2**64, 1000, dtype=np.uint64)
+        (a, n), (b, m) = (odd_sketch(np.sort(x)) for x in (union[:925], union[75:]))
+        ones.append(np.bitwise_count(a ^ b).sum(dtype=np.int64))
+        samples.append(n + m)
+    assert may_reach(np.array(ones), np.array(samples), np.full(len(ones), 1850), 85)[1].all()
