@@ -1,26 +1,30 @@
 """Packing documents into windows of fixed length, each filled with texts like its first one.
 
-Documents are encoded once and stored. A task then takes shards of them, each with an
-inverted index from token ids to its documents, weighted by BM25 with statistics of the
-whole corpus. When a window has room left, its first document is the query: the unused
+Documents are encoded once and stored. They are then sorted by the terms that stand out in
+each, so similar ones of the whole corpus come together. A task takes shards of them, each
+with an inverted index from token ids to its documents, weighted by BM25 with statistics of
+the whole corpus. When a window has room left, its first document is the query: the unused
 documents of the shard that resemble it most follow, and the last one is cut where the
 window ends and goes on in the next. So only the last window of a task has padding.
+Windows are numbered in the order of their first texts in the table.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ragline.llm.components import stored
 from ragline.llm.tokens import text_encoder, texts_of
+from ragline.session import with_places
 
 # A shard of the index is closed at so many documents or ids.
 SHARD_DOCS, SHARD_IDS = 512, 2_000_000
 K1, B = 1.2, 0.75
+# Terms by which documents are sorted, and windows that one document may begin.
+KEY_TERMS, DOC_WINDOWS = 4, 1 << 20
 
 
 class ShardIndex:
@@ -46,6 +50,14 @@ class ShardIndex:
         return np.bincount(self.owner[at], self.weight[at], self.n)
 
 
+def standing_out(ids: np.ndarray, idf: np.ndarray, rank: np.ndarray) -> list[int]:
+    """Ranks of the terms of a document with the highest tf-idf, highest first; those of rank -1 don't count."""
+    terms, uses = np.unique(ids, return_counts=True)
+    shared = rank[terms] >= 0
+    terms, weight = terms[shared], (uses * idf[terms])[shared]
+    return rank[terms[np.lexsort((terms, -weight))[:KEY_TERMS]]].tolist()
+
+
 def fill_windows(index: ShardIndex, sizes: list[int], window: int, room: int):
     """Pieces ``(document, start, length)`` in the order in which they fill windows.
 
@@ -72,24 +84,29 @@ def fill_windows(index: ShardIndex, sizes: list[int], window: int, room: int):
             document = int(free.argmax()) if not index.used.all() else None
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, window: int = 1024) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, window: int = 1024, place: str | None = None) -> DataFrame:
     """One row per piece: ``doc_id``, ``start``, ``length``, ``ids``, ``doc_tokens``, ``sequence_id``, ``offset``.
 
     ``ids`` are little-endian unsigned 32-bit integers. Pieces of a sequence are gapless from
     offset 0 and hold at most ``window`` ids. Each document ends with ``end_id``, so a null or
     empty text is that id alone; repeated rows are packed each. An empty table gives no rows.
+    ``place`` names a column of distinct whole numbers from 0 on that order the rows: sequences
+    are numbered, with gaps, in the order of the places of their first texts.
     """
-    source = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    at = F.col(place).cast("long") if place else F.lit(None).cast("long")
+    source = docs.select(F.col("doc_id").cast("long"), at.alias("place"), F.col("text").cast("string"))
 
     def encode(batches):
         encoder, end = text_encoder(tokenizer), np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            ids = [encoder(t) + end for t in texts_of(batch.column(1))]
+            ids = [encoder(t) + end for t in texts_of(batch.column(2))]
             yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(ids, pa.binary()),
-            ], ["doc_id", "doc_tokens", "ids"])
+                *batch.columns[:2], pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(ids, pa.binary()),
+            ], ["doc_id", "place", "doc_tokens", "ids"])
 
-    encoded = stored(source.mapInArrow(encode, "doc_id long, doc_tokens long, ids binary"), "encoded", compression="zstd")
+    encoded = stored(source.mapInArrow(encode, "doc_id long, place long, doc_tokens long, ids binary"), "encoded", compression="zstd")
+    if not place:
+        encoded = with_places(encoded.drop("place"))
 
     vocabulary = max(text_encoder(tokenizer).tokenizer.get_vocab_size(), end_id + 1)
 
@@ -110,34 +127,51 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, window: int = 1
     idf = np.zeros(vocabulary)
     idf[counts["term"].astype(int)] = np.log(1 + (size["n"] - counts["docs"] + 0.5) / (counts["docs"] + 0.5))
 
+    # Terms of one document bring nothing together; rare ones come first.
+    counts = counts[counts["docs"] > 1].sort_values(["docs", "term"])
+    rank = np.full(vocabulary, -1)
+    rank[counts["term"].astype(int)] = np.arange(len(counts))
+
+    def key(batches):
+        for batch in batches:
+            keys = [standing_out(np.frombuffer(ids.as_buffer(), "<u4"), idf, rank) for ids in batch.column(2)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "place", "ids", "key"])
+
+    # The place splits documents with equal terms over tasks.
+    keyed = encoded.select("doc_id", "place", "ids").mapInArrow(key, "doc_id long, place long, ids binary, key array<long>")
+    together = keyed.repartitionByRange("key", "place").sortWithinPartitions("key", "place").select("doc_id", "place", "ids")
+
     def pack(batches):
-        sequence, room, names, documents, total = TaskContext.get().partitionId() << 32, window, [], [], 0
+        sequence, room, names, places, documents, total = 0, window, [], [], [], 0
 
         def shard():
             nonlocal sequence, room
             rows, sizes = [], [len(d) for d in documents]
             for d, start, length in fill_windows(ShardIndex(documents, idf, size["mean"]), sizes, window, room):
+                if room == window:
+                    sequence = places[d] * DOC_WINDOWS + -(-start // window)
                 rows.append((
                     names[d], start, length, documents[d][start : start + length].tobytes(), sizes[d],
                     sequence, window - room,
                 ))
                 room -= length
                 if not room:
-                    sequence, room = sequence + 1, window
+                    room = window
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), PIECE.types, strict=True)], schema=PIECE)
 
         for batch in batches:
-            for name, ids in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            for name, at, ids in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2), strict=True):
                 names.append(name)
+                places.append(at)
                 documents.append(np.frombuffer(ids.as_py(), "<u4"))
                 total += len(documents[-1])
                 if len(names) >= SHARD_DOCS or total >= SHARD_IDS:
                     yield shard()
-                    names, documents, total = [], [], 0
+                    names, places, documents, total = [], [], [], 0
         if names:
             yield shard()
 
-    return encoded.select("doc_id", "ids").mapInArrow(
+    return together.mapInArrow(
         pack, "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
     )
 

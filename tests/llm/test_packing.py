@@ -40,3 +40,17 @@ def test_scores_are_bm25_and_neighbours_share_a_window():
     order = list(dict.fromkeys(d for d, *_ in packing.fill_windows(index, [len(d) for d in documents], 10_000, 10_000)))
     assert sorted(order) == list(range(20))
     assert {d % 2 for d in order[:10]} == {0}
+
+
+def test_similar_documents_meet_from_anywhere(spark, monkeypatch, vocabularies):
+    # Made-up documents of 40 subjects, dealt out so that none is read next to one of its own.
+    monkeypatch.setattr(packing, "SHARD_DOCS", 20)
+    random = np.random.default_rng(6)
+    words = [f"{a}{b}" for a in ("river", "stone", "cloud", "metal", "paper") for b in ("ing", "er", "ful", "less", "ward", "like", "ish", "ery")]
+    rows = [(i, " ".join([words[i % 40]] * 12 + random.choice(words, 12).tolist())) for i in range(800)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    subjects = {}
+    for p in pack_documents(docs, f"{vocabularies}/byte_bpe_50k.json", end_id=0, window=256).collect():
+        subjects.setdefault(p.sequence_id, []).append(p.doc_id % 40)
+    same = [s.count(s[0]) / len(s) for s in subjects.values()]
+    assert np.mean(same) > 0.6
