@@ -56,8 +56,11 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sequences of 1024 ids, each filled with documents that resemble one another."""
-    return pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), end_id=0)
+    """Sequences of 1024 ids, each filled with documents that resemble one another.
+
+    They are numbered in the order of the mixture, by the first text of each.
+    """
+    return pack_documents(with_places(docs, "place_"), tokenizer_file("byte_bpe_50k.json"), end_id=0, place="place_")
 
 
 STAGES = [

@@ -49,3 +49,14 @@ def test_repeated_rows_leave_one_whole_document(spark, scratch):
     corpus_pipeline.drop_near_copies(spark, docs, scratch).write.parquet(f"{scratch}/1")
     left = corpus_pipeline.cut_repeats(spark, spark.read.parquet(f"{scratch}/1"), scratch)
     assert sorted((r.doc_id, r.text) for r in left.collect()) == [(1, a), (2, b), (3, c)]
+
+
+def test_sequences_follow_the_mixture(spark, scratch):
+    # Made-up documents in files that grow, which are read from the last to the first.
+    pick = random.Random(4)
+    rows = [(i, " ".join("".join(pick.choices("aeiorstlnmd", k=6)) for _ in range(40 + i // 4))) for i in range(800)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartitionByRange(8, "doc_id").sortWithinPartitions("doc_id")
+    docs.write.parquet(f"{scratch}/mixed")
+    pieces = corpus_pipeline.pack(spark, spark.read.parquet(f"{scratch}/mixed"), scratch).collect()
+    first = [(p.doc_id, p.start) for p in sorted(pieces, key=lambda p: p.sequence_id) if p.offset == 0]
+    assert len(first) > 100 and first == sorted(first)
