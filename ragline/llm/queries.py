@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ragline.llm.filter_audit import audit_filters, document_failures
+from ragline.llm.lexical_search import rank_documents
 from ragline.llm.minhash_dedup import near_duplicates
 from ragline.llm.mixing import mix_sources
 from ragline.llm.packing import pack_documents
@@ -14,12 +16,15 @@ from ragline.llm.token_counts import token_counts
 from ragline.llm.token_files import read_token_files, write_token_files
 from ragline.llm.tokens import tokenizer_file
 from ragline.llm.toxicity import fit_toxicity, score_toxicity
+from ragline.llm.url_rules import judge_urls
 from ragline.llm.vector_dedup import link_vectors
 from ragline.session import fresh_dir, table
 
 TEXT_END = 2
 # A document with at least this toxicity score is taken to be toxic.
 TOXIC_FROM = 0.3
+# Hosts and starts of paths with their verdicts.
+URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
 
 
 def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -77,3 +82,19 @@ def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of each document without passages of 200 bytes that occur twice."""
     docs = table(spark, base_dir, "documents").select("doc_id", "text")
     return remove_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_for_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents that resemble each benchmark item most in their terms."""
+    return rank_documents(table(spark, base_dir, "documents"), table(spark, base_dir, "benchmark"), k=10)
+
+
+def filter_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What five quality filters remove from each source at every place in every order."""
+    return audit_filters(document_failures(table(spark, base_dir, "documents"), table(spark, base_dir, "labels")), "ABCDE")
+
+
+def judged_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each page may be used, by the rule that fits its URL best."""
+    rules = spark.createDataFrame(URL_RULES, "rule string, verdict string")
+    return judge_urls(table(spark, base_dir, "pages"), rules)
