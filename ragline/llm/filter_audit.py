@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ragline.llm.components import stored
+
 SPACE = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = ("n", "good", "toxic")
@@ -105,7 +107,7 @@ def document_failures(docs: DataFrame, labels: DataFrame) -> DataFrame:
     read = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string").alias("part"), text.alias("text"))
     judged = read.select("doc_id", "part", F.unhex(F.sha2("text", 256)).alias("same"), text_failures(F.col("text")).alias("fails"))
     # Repeated rows come down to one, so no document and no text makes a large group below.
-    rows = judged.groupBy("doc_id", "part", "same", "fails").agg(F.count(F.lit(1)).alias("n"))
+    rows = stored(judged.groupBy("doc_id", "part", "same", "fails").agg(F.count(F.lit(1)).alias("n")), "failures")
     unnamed = rows.where("doc_id is null").select("part", "fails", "n", F.lit(0).alias("good"), F.lit(0).alias("toxic"))
     first = rows.where("doc_id is not null").groupBy("same").agg(F.min("doc_id").alias("doc_id")).withColumn("copy", F.lit(0))
     marks = labels.select(F.col("doc_id").cast("long"), *(F.coalesce(F.col(c) == 1, F.lit(False)).cast("int").alias(c) for c in ("quality", "toxic")))
