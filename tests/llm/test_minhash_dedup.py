@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from ragline.llm import minhash_dedup
-from ragline.llm.minhash_dedup import may_reach, near_duplicates, odd_sketch
+from ragline.llm.minhash_dedup import may_reach, near_duplicates, odd_sketch, shingle_hashes
 
 
 def shingles(text):
@@ -60,12 +60,55 @@ def test_one_row_of_a_repeated_id_is_kept(spark):
     assert sum(r.kept for r in near_duplicates(docs, 85).collect()) == 3
 
 
-def test_sketches_lose_no_pair_at_the_threshold():
+@pytest.mark.parametrize("union,level", [(1000, 0), (2000, 0), (3000, 1), (9000, 3)])
+def test_sketches_lose_no_pair_at_the_threshold(union, level):
     random = np.random.default_rng(3)
-    ones, samples = [], []
-    for _ in range(12_000):
-        union = random.integers(0, 2**64, 1000, dtype=np.uint64)
-        (a, n), (b, m) = (odd_sketch(np.sort(x)) for x in (union[:925], union[75:]))
-        ones.append(np.bitwise_count(a ^ b).sum(dtype=np.int64))
-        samples.append(n + m)
-    assert may_reach(np.array(ones), np.array(samples), np.full(len(ones), 1850), 85)[1].all()
+    apart = 3 * union // 40
+    for _ in range(1500):
+        hashes = random.integers(0, 2**64, union, dtype=np.uint64)
+        a, b = (odd_sketch(np.sort(x), level) for x in (hashes[apart:], hashes[: union - apart]))
+        ones = np.bitwise_count(a ^ b).sum(dtype=np.int64)
+        assert may_reach(ones, np.array(2 * (union - apart)), np.array(level), 85)
+
+
+def test_a_group_of_unlinked_copies_gives_few_rows(spark, monkeypatch):
+    # Made-up documents that each change eight words of one text: nearly all pairs stay just under the threshold.
+    pick = random.Random(4)
+    base = ["".join(pick.choices("abcde", k=6)) for _ in range(800)]
+    texts = []
+    for i in range(500):
+        copy = list(base)
+        for place in pick.sample(range(0, 800, 6), 8):
+            copy[place] = f"new{i}x{place}"
+        texts.append(" ".join(copy))
+    rows = []
+    kept = minhash_dedup._compared
+
+    def counted(*args):
+        links = kept(*args)
+        rows.append(links.count())
+        return links
+
+    monkeypatch.setattr(minhash_dedup, "_compared", counted)
+    monkeypatch.setattr(minhash_dedup, "BLOCK_ROWS", 100)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    found = near_duplicates(docs, 85).collect()
+    sets = [shingles(t) for t in texts]
+    linked = {i for a, s in enumerate(sets) for b in range(a) if 100 * len(s & sets[b]) >= 85 * len(s | sets[b]) for i in (a, b)}
+    assert {r.doc_id for r in found if not r.kept} < linked and len(linked) < 300
+    assert sum(r.kept for r in found) >= 500 - len(linked)
+    assert len(rows) == 2 and sum(rows) <= 20 * 500
+
+
+def test_stretches_and_long_words_change_no_hash(monkeypatch):
+    texts = ["one Two\tthree\n" * 90 + "end", "x" * 500 + " y z", "a  b", " " * 99 + "a b c d e f", "É" * 70 + " b" * 9]
+    whole = [shingle_hashes(t).tolist() for t in texts]
+    monkeypatch.setattr(minhash_dedup, "STRETCH", 7)
+    assert [shingle_hashes(t).tolist() for t in texts] == whole
+    assert [len(h) for h in whole] == [len(shingles(t)) for t in texts]
+
+
+def test_near_copies_without_an_id_are_linked(spark):
+    words = " ".join(f"w{i}" for i in range(90))
+    docs = spark.createDataFrame([(None, words, 0), (None, words + " more", 1), (5, "more " + words, 2)], "doc_id long, text string, at long")
+    assert {r.place: (r.component_id, r.kept) for r in near_duplicates(docs, 85, place="at").collect()} == {0: (5, False), 1: (5, False), 2: (5, True)}
