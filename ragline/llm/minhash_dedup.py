@@ -112,7 +112,7 @@ def set_keys(hashes: np.ndarray) -> tuple[int, int]:
 
 def sketch_level(size: int) -> int:
     """How often the samples of a set of this size are halved: its sketch has the hashes below ``2 ** (64 - level)``."""
-    return max(0, (size - 1) // SAMPLES).bit_length()
+    return (max(0, int(size) - 1) // SAMPLES).bit_length()
 
 
 def odd_sketch(hashes: np.ndarray, level: int) -> np.ndarray:

@@ -108,6 +108,14 @@ def test_stretches_and_long_words_change_no_hash(monkeypatch):
     assert [len(h) for h in whole] == [len(shingles(t)) for t in texts]
 
 
+def test_long_near_copies_are_linked(spark):
+    # Made-up documents whose sizes lie on both sides of those at which sketches take fewer samples.
+    words = [f"w{i}" for i in range(9000)]
+    rows = [(i, " ".join(words[:n])) for i, n in enumerate([1950, 2150, 3900, 4250, 8100, 9000, 2800])]
+    found = {r.doc_id: r.component_id for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 85).collect()}
+    assert found == {0: 0, 1: 0, 2: 2, 3: 2, 4: 4, 5: 4, 6: 6}
+
+
 def test_near_copies_without_an_id_are_linked(spark):
     words = " ".join(f"w{i}" for i in range(90))
     docs = spark.createDataFrame([(None, words, 0), (None, words + " more", 1), (5, "more " + words, 2)], "doc_id long, text string, at long")
