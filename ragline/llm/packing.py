@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ragline.llm.components import stored
-from ragline.llm.tokens import text_encoder, texts_of
+from ragline.llm.tokens import release_encoders, text_encoder, texts_of
 from ragline.session import with_places
 
 # A shard of the index is closed at so many documents or ids.
-SHARD_DOCS, SHARD_IDS = 512, 2_000_000
+SHARD_DOCS, SHARD_IDS = 512, 1_000_000
 K1, B = 1.2, 0.75
 # Terms by which documents are sorted, and windows that one document may begin.
 KEY_TERMS, DOC_WINDOWS = 4, 1 << 20
@@ -34,7 +34,7 @@ class ShardIndex:
         self.n, self.used = len(documents), np.zeros(len(documents), bool)
         terms, uses = zip(*(np.unique(ids, return_counts=True) for ids in documents), strict=True)
         sizes = np.array([len(ids) for ids in documents])
-        owner, term, tf = np.repeat(np.arange(self.n), [len(t) for t in terms]), np.concatenate(terms), np.concatenate(uses)
+        owner, term, tf = np.repeat(np.arange(self.n, dtype=np.int32), [len(t) for t in terms]), np.concatenate(terms), np.concatenate(uses)
         weight = idf[term] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * sizes[owner] / mean_length))
         order = np.argsort(term, kind="stable")
         self.terms, self.owner, self.weight = terms, owner[order], weight[order]
@@ -111,6 +111,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, window: int = 1
     vocabulary = max(text_encoder(tokenizer).tokenizer.get_vocab_size(), end_id + 1)
 
     def terms(batches):
+        release_encoders()
         found, seen = np.zeros(vocabulary, np.int64), np.zeros(vocabulary, bool)
         for batch in batches:
             for ids in batch.column(0):
@@ -132,16 +133,17 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, window: int = 1
     rank = np.full(vocabulary, -1)
     rank[counts["term"].astype(int)] = np.arange(len(counts))
 
-    def key(batches):
-        for batch in batches:
-            keys = [standing_out(np.frombuffer(ids.as_buffer(), "<u4"), idf, rank) for ids in batch.column(2)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "place", "ids", "key"])
+    def key(column):
+        release_encoders()
+        keys = [standing_out(np.frombuffer(ids.as_buffer(), "<u4"), idf, rank) for ids in column]
+        return pa.array(keys, pa.list_(pa.int64()))
 
     # The place splits documents with equal terms over tasks.
-    keyed = encoded.select("doc_id", "place", "ids").mapInArrow(key, "doc_id long, place long, ids binary, key array<long>")
+    keyed = encoded.select("doc_id", "place", "ids", F.arrow_udf(key, "array<long>").asNondeterministic()("ids").alias("key"))
     together = keyed.repartitionByRange("key", "place").sortWithinPartitions("key", "place").select("doc_id", "place", "ids")
 
     def pack(batches):
+        release_encoders()
         sequence, room, names, places, documents, total = 0, window, [], [], [], 0
 
         def shard():

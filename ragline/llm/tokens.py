@@ -23,6 +23,8 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _PIECES = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 # Pieces kept by one task; the table is emptied when it is full, which costs time only.
 KEPT_PIECES = 700_000
+# Characters of the longest piece kept; text written without spaces seldom repeats a longer one.
+KEPT_LETTERS = 24
 # Texts turned into Python strings at once.
 SLICE_ROWS = 256
 
@@ -78,9 +80,10 @@ class TextEncoder:
             ids = self._part(piece[:cut]) + self._part(piece[cut:])
         else:
             ids = self._whole(piece)
-        if len(self.kept) >= KEPT_PIECES:
-            self.kept.clear()
-        self.kept[piece] = ids
+        if len(piece) <= KEPT_LETTERS:
+            if len(self.kept) >= KEPT_PIECES:
+                self.kept.clear()
+            self.kept[piece] = ids
         return ids
 
     def _part(self, piece: str) -> bytes:
@@ -100,6 +103,11 @@ def text_encoder(path: str) -> TextEncoder:
     return TextEncoder(path)
 
 
+def release_encoders() -> None:
+    """Let go of the pieces that earlier stages kept in this Python worker, which Spark uses again."""
+    text_encoder.cache_clear()
+
+
 def texts_of(column: pa.Array) -> Iterator[str]:
     """Texts of an Arrow column, a few at a time; null is empty."""
     for start in range(0, len(column), SLICE_ROWS):
