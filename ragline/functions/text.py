@@ -81,3 +81,19 @@ def batch_date(path: ColumnOrName) -> Column:
     """The date of the first path segment written exactly as ``YYYY-MM-DD``, else null."""
     text = F.regexp_extract(_col(path), r"(?:^|/)(\d{4}-\d{2}-\d{2})(?=/|$)", 1)
     return F.when(text != "", F.try_to_date(text, "yyyy-MM-dd"))
+
+
+# A field without quotes, or one in double quotes whose inner ones are doubled.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+_FIELD = rf'(?:{_QUOTED}|[^",]*+)'
+
+
+def well_quoted(line: ColumnOrName) -> Column:
+    """Whether double quotes occur only around whole fields, and doubled inside them."""
+    return _col(line).rlike(rf"^{_FIELD}(?:,{_FIELD})*+\z")
+
+
+def quoted_fields(line: ColumnOrName) -> Column:
+    """The comma-separated fields of a line for which :func:`well_quoted` holds, without their outer quotes."""
+    fields = F.regexp_extract_all(F.concat(F.lit(","), _col(line)), F.lit(f",({_FIELD})"), F.lit(1))
+    return F.transform(fields, lambda f: F.when(f.startswith('"'), F.replace(F.substr(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f))

@@ -29,6 +29,7 @@ from ragline.operators.joins import (
 )
 from ragline.operators.keys import GENDER_WORDS, extract_key, filter_keyed
 from ragline.operators.merge import merge_batches, merged_table
+from ragline.operators.misspelled import match_near_words
 from ragline.session import fresh_dir, table
 from ragline.sources.lines import scan_lookup, scan_tagged, with_fields
 
@@ -173,6 +174,12 @@ def join_any_field_codes(spark: SparkSession, base_dir: str) -> DataFrame:
     return join_any_field(fact, codes(spark, base_dir)).select("rec_id", "key", "payload")
 
 
+def misspelled_key_join(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Person lines with the last payload of their key, also where one character of the key is wrong."""
+    matched = match_near_words(facts(spark, base_dir).select("rec_id", "fields"), GENDER_WORDS).drop("fields")
+    return join_broadcast(matched, vocabulary_codes(spark, base_dir), small=True).select("rec_id", "found", "key", "payload")
+
+
 def unmatched_keyed_facts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keyed person lines whose key no lookup line carries: what the inner joins drop."""
     fact = filter_keyed(facts(spark, base_dir)).select("rec_id", "file_path", "line", "key")
