@@ -85,7 +85,8 @@ def squared_distance(features: ColumnOrName, centre: Sequence[float]) -> Column:
     features = _col(features)
     total = None
     for i, c in enumerate(centre):
-        diff = features[i].cast("double") - F.lit(float(c))
+        # Null beyond the end: Spark may evaluate this before a filter on the length.
+        diff = F.get(features, i).cast("double") - F.lit(float(c))
         term = diff * diff
         total = term if total is None else total + term
     if total is None:

@@ -135,38 +135,47 @@ def _assign_expr(points: DataFrame, centroids: Centroids, features: str) -> Data
     )
 
 
+def _coordinates(batch, features: str) -> np.ndarray:
+    """The coordinates of an Arrow batch, one row per point, in their own type."""
+    values = batch.column(batch.schema.get_field_index(features)).flatten()
+    return values.to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
+
+
+def _nearest(x: np.ndarray, matrix: np.ndarray, second: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray | None]:
+    """Row of the nearest centroid of each point, its squared distance, and with ``second`` that of the next one."""
+    k, d = matrix.shape
+    best, least = np.empty(len(x), dtype=np.int64), np.empty(len(x), dtype=np.float64)
+    after = np.empty(len(x), dtype=np.float64) if second else None
+    chunk = max(1, 4_000_000 // k)
+    for lo in range(0, len(x), chunk):
+        xs = x[lo : lo + chunk]
+        dist = np.zeros((len(xs), k), dtype=np.float64)
+        for j in range(d):
+            diff = xs[:, j, None] - matrix[None, :, j]
+            dist += diff * diff
+        b = dist.argmin(axis=1)
+        rows = np.arange(len(xs))
+        best[lo : lo + chunk] = b
+        least[lo : lo + chunk] = dist[rows, b]
+        if second:
+            dist[rows, b] = np.inf
+            after[lo : lo + chunk] = dist.min(axis=1)
+    return best, least, after
+
+
 def _assign_arrow(points: DataFrame, centroids: Centroids, features: str) -> DataFrame:
     ids = np.asarray(centroids.ids, dtype=np.int32)
     matrix = np.ascontiguousarray(centroids.matrix, dtype=np.float64)
-    k, d = matrix.shape
-    chunk = max(1, 4_000_000 // k)
 
     def assign(batches):
         import pyarrow as pa
 
         for rb in batches:
-            n = rb.num_rows
-            if n == 0:
-                yield pa.RecordBatch.from_arrays(
-                    [*rb.columns, pa.array([], pa.int32()), pa.array([], pa.float64())],
-                    names=[*rb.schema.names, "cluster_id", "sq_distance"],
-                )
-                continue
-            values = rb.column(rb.schema.get_field_index(features)).flatten()
-            x = values.to_numpy(zero_copy_only=False).astype(np.float64, copy=False).reshape(n, d)
-            best = np.empty(n, dtype=np.int64)
-            best_d2 = np.empty(n, dtype=np.float64)
-            for lo in range(0, n, chunk):
-                xs = x[lo : lo + chunk]
-                dist = np.zeros((xs.shape[0], k), dtype=np.float64)
-                for j in range(d):
-                    diff = xs[:, j, None] - matrix[None, :, j]
-                    dist += diff * diff
-                b = dist.argmin(axis=1)
-                best[lo : lo + chunk] = b
-                best_d2[lo : lo + chunk] = dist[np.arange(xs.shape[0]), b]
+            best, least = np.zeros(0, np.int64), np.zeros(0)
+            if rb.num_rows:
+                best, least, _ = _nearest(_coordinates(rb, features).astype(np.float64, copy=False), matrix)
             yield pa.RecordBatch.from_arrays(
-                [*rb.columns, pa.array(ids[best], pa.int32()), pa.array(best_d2, pa.float64())],
+                [*rb.columns, pa.array(ids[best], pa.int32()), pa.array(least, pa.float64())],
                 names=[*rb.schema.names, "cluster_id", "sq_distance"],
             )
 
@@ -180,6 +189,53 @@ def _assign_arrow(points: DataFrame, centroids: Centroids, features: str) -> Dat
     return points.mapInArrow(assign, schema)
 
 
+def cluster_totals(points: DataFrame, models: Sequence[Centroids], features: str = "features", separation: bool = False) -> DataFrame:
+    """Totals of each cluster of several centroid sets, in one pass: ``model, cluster_id, n, sse, apart, s0, s1, ...``.
+
+    Points are assigned and added up batch by batch inside the tasks, so only a few rows per batch
+    leave them. ``s0`` and so on are the coordinate sums, exact for integers. With ``separation``,
+    ``apart`` adds up ``(b - a) / b`` for distances a to the own and b to the next centroid (0 where
+    b is 0); it is null for a set of one.
+    """
+    dims, whole = models[0].dims, dict(points.dtypes)[features] == "array<bigint>"
+    matrices = [np.ascontiguousarray(m.matrix, dtype=np.float64) for m in models]
+    ids = [np.asarray(m.ids, dtype=np.int32) for m in models]
+
+    def add(batches):
+        import pyarrow as pa
+
+        for rb in batches:
+            if not rb.num_rows:
+                continue
+            raw = _coordinates(rb, features)
+            if whole and max(-int(raw.min()), int(raw.max())) * len(raw) >= 2**63:
+                raise OverflowError("coordinates are too large to be added up exactly in 64 bits")
+            x = raw.astype(np.float64, copy=False)
+            for model, matrix in enumerate(matrices):
+                best, least, after = _nearest(x, matrix, second=separation and len(matrix) > 1)
+                n = np.bincount(best, minlength=len(matrix))
+                got = np.flatnonzero(n)
+                sums = np.add.reduceat(raw[np.argsort(best, kind="stable")], np.cumsum(n[got]) - n[got], axis=0)
+                apart = pa.nulls(len(got), pa.float64())
+                if after is not None:
+                    far = np.sqrt(after)
+                    share = np.divide(far - np.sqrt(least), far, out=np.zeros(len(far)), where=far > 0)
+                    apart = pa.array(np.bincount(best, share, len(matrix))[got])
+                columns = [
+                    pa.array(np.full(len(got), model, np.int32)), pa.array(ids[model][got]), pa.array(n[got]),
+                    pa.array(np.bincount(best, least, len(matrix))[got]), apart, *(pa.array(np.ascontiguousarray(c)) for c in sums.T),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["model", "cluster_id", "n", "sse", "apart", *(f"s{i}" for i in range(dims))])
+
+    kind = "bigint" if whole else "double"
+    parts = points.select(features).mapInArrow(
+        add, "model int, cluster_id int, n bigint, sse double, apart double, " + ", ".join(f"s{i} {kind}" for i in range(dims))
+    )
+    # Whole numbers may pass 64 bits when all batches are added.
+    sums = [F.expr(f"sum({f'cast(s{i} AS decimal(38, 0))' if whole else f's{i}'}) AS s{i}") for i in range(dims)]
+    return parts.groupBy("model", "cluster_id").agg(F.expr("sum(n) AS n"), F.expr("sum(sse) AS sse"), F.expr("sum(apart) AS apart"), *sums)
+
+
 def assign_nearest(
     points: DataFrame,
     centroids: Centroids,
@@ -306,17 +362,17 @@ def _one_round(
     strategy: str,
     validate: bool,
 ) -> tuple[dict[int, list[float]], dict[int, int], dict[int, float]]:
-    assigned = assign_nearest(points, centroids, features, strategy, validate)
-    # One hash aggregation written as SQL text: a handful of calls into the JVM
-    # per round instead of several per dimension.
-    sums = [F.expr(f"sum(`{features}`[{i}]) AS _s{i}") for i in range(centroids.dims)]
-    rows = (
-        assigned.groupBy("cluster_id")
-        .agg(*sums, F.expr("count(1) AS n"), F.expr("sum(sq_distance) AS sse"))
-        .collect()
-    )
+    if _choose_strategy(strategy, centroids) == "arrow" and dict(points.dtypes)[features] in ("array<bigint>", "array<double>"):
+        valid = require_vectors(points, centroids.dims, features) if validate else points
+        rows = cluster_totals(valid, [centroids], features).collect()
+    else:
+        assigned = assign_nearest(points, centroids, features, strategy, validate)
+        # One hash aggregation written as SQL text: a handful of calls into the JVM
+        # per round instead of several per dimension.
+        sums = [F.expr(f"sum(`{features}`[{i}]) AS s{i}") for i in range(centroids.dims)]
+        rows = assigned.groupBy("cluster_id").agg(*sums, F.expr("count(1) AS n"), F.expr("sum(sq_distance) AS sse")).collect()
     # Means as float(sum) / n: the sum is rounded to a double once, then divided.
-    new = {r["cluster_id"]: [float(r[f"_s{i}"]) / r["n"] for i in range(centroids.dims)] for r in rows}
+    new = {r["cluster_id"]: [float(r[f"s{i}"]) / r["n"] for i in range(centroids.dims)] for r in rows}
     counts = {r["cluster_id"]: r["n"] for r in rows}
     errors = {r["cluster_id"]: r["sse"] for r in rows}
     return new, counts, errors
@@ -523,3 +579,65 @@ def random_centroids(points: DataFrame, k: int, seed: int = 0, features: str = "
         raise ValueError("k must be at least 1")
     ranked = points.select(features).distinct().orderBy(F.xxhash64(F.col(features), F.lit(seed)), F.col(features))
     return Centroids.from_mapping({i: [float(v) for v in r[features]] for i, r in enumerate(ranked.limit(k).collect())})
+
+
+def compare_models(points: DataFrame, models: Sequence[Centroids], updates: int = 14, features: str = "features") -> list[dict]:
+    """Fit several centroid sets at once and tell how well each one fits.
+
+    Every round updates all of them in one pass over the points, which are read and validated
+    once. Per model: ``clusters`` that label a point, ``cost`` (summed squared distance) and
+    ``separation`` (mean of ``(b - a) / b``, see :func:`cluster_totals`; null with one centroid left).
+    """
+    held = _spread(require_vectors(points.select(features), models[0].dims, features)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for _ in range(updates):
+            means = [{} for _ in models]
+            for r in cluster_totals(held, models, features).collect():
+                means[r["model"]][r["cluster_id"]] = [float(r[f"s{i}"]) / r["n"] for i in range(models[0].dims)]
+            models = [Centroids.from_mapping(m) for m in means]
+        totals = cluster_totals(held, models, features, separation=True).groupBy("model").agg(
+            F.count(F.lit(1)).alias("clusters"), F.sum("sse").alias("cost"), (F.sum("apart") / F.sum("n")).alias("separation")
+        )
+        return [r.asDict() for r in totals.orderBy("model").collect()]
+    finally:
+        held.unpersist()
+
+
+def spread_centroids(points: DataFrame, k: int, row_id: str, seed: int = 0, features: str = "features", rounds: int = 5) -> Centroids:
+    """``k`` distinct points chosen at random so that distant ones are likelier, numbered from 0.
+
+    Each round draws about ``2 * k`` points, each with a chance in proportion to its squared distance
+    from those drawn before. The candidates are weighted by the points nearest to them, and ``k`` of
+    them are drawn one by one by the same rule (k-means||). Fewer come back only if the points hold
+    fewer distinct values. Draws follow from a hash of ``row_id``, so a repeated task draws the same points.
+    """
+    if k < 1:
+        raise ValueError("k must be at least 1")
+    held = _spread(points.select(F.col(row_id).alias("_id"), features)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        chosen, number = random_centroids(held, 1, seed, features), 0
+        while True:
+            totals = cluster_totals(held, [chosen], features).collect()
+            cost = sum(r["sse"] for r in totals)
+            if cost == 0 or (number >= rounds and chosen.k >= k):
+                break
+            number += 1
+            near = assign_nearest(held, chosen, features, "arrow", validate=False)
+            chance = F.pmod(F.xxhash64("_id", F.lit(seed), F.lit(number)), F.lit(1 << 40)) / F.lit(float(1 << 40))
+            drawn = near.where(chance * F.lit(cost) < F.col("sq_distance") * F.lit(2.0 * k)).select(features).distinct().collect()
+            rows = [*chosen.matrix.tolist(), *sorted([float(v) for v in r[features]] for r in drawn)]
+            chosen = Centroids.from_mapping(dict(enumerate(rows)))
+    finally:
+        held.unpersist()
+    if chosen.k <= k:
+        return chosen
+    weight = np.zeros(chosen.k)
+    for r in totals:
+        weight[r["cluster_id"]] = r["n"]
+    random, picked, apart = np.random.default_rng(seed), [], np.ones(chosen.k)
+    while len(picked) < k:
+        share = np.where(weight > 0, weight, 1e-9) * apart
+        picked.append(int(random.choice(chosen.k, p=share / share.sum())))
+        new = ((chosen.matrix - chosen.matrix[picked[-1]]) ** 2).sum(axis=1)
+        apart = new if len(picked) == 1 else np.minimum(apart, new)
+    return Centroids.from_mapping(dict(enumerate(chosen.matrix[picked].tolist())))
