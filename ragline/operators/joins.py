@@ -10,9 +10,10 @@ Four shapes are offered:
   record that equals *any* lookup key.
 
 Skew: a handful of keys can hold most fact rows (two words lead 80% of the
-person lines). The shuffle joins therefore split a key that holds more than a
-partition's fair share over several buckets, and replicate only that key's
-lookup rows. Null keys of a left join meet nothing, so they are spread over all
+person lines). Adaptive execution splits such partitions while a join runs. A
+caller that knows the hot keys, for instance from :func:`hot_keys`, can have
+them dealt over several buckets from the start; only their lookup rows are
+replicated. Null keys of a left join meet nothing, so they are spread over all
 partitions. Broadcasts happen only behind a size check, with a shuffle join
 beyond it.
 """
@@ -83,8 +84,10 @@ def hot_keys(fact: DataFrame, on: str = "key", fraction: float = HOT_KEY_SAMPLE)
 
     Fewer than half as many keys as there are partitions can be that frequent. They are
     found in a sample, by one sketch per task; what the sample misses changes only the plan.
+    This reads the facts once more, so it pays where the same keys are joined again and again.
     """
-    parts = _partitions(fact)
+    # A sketch tracks up to a million keys.
+    parts = min(_partitions(fact), 125_000)
     rows = fact.where(F.col(on).isNotNull()).select(F.col(on).alias("k")).sample(fraction, seed=1)
     # The sketch's counts are off by less than half a fair share.
     found = rows.agg(F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k(k, {parts}, {8 * parts})").alias("top")).first()
@@ -92,12 +95,11 @@ def hot_keys(fact: DataFrame, on: str = "key", fraction: float = HOT_KEY_SAMPLE)
 
 
 def _spread_join(fact: DataFrame, lookup: DataFrame, on: str, how: str, hint: str | None, hot: Mapping | None) -> DataFrame:
-    """Equi-join on ``on`` with hot keys, measured unless given, and null keys spread over buckets.
+    """Equi-join on ``on`` with the ``hot`` keys and null keys spread over buckets.
 
     A fact row's bucket follows from its place in its input split, so equal rows part
     ways and a repeated task deals its rows as before.
     """
-    hot = hot_keys(fact, on) if hot is None else hot
     buckets = F.lit(1)
     if hot:
         buckets = F.coalesce(F.create_map(*[F.lit(x) for pair in hot.items() for x in pair])[F.col(on)], buckets)
@@ -114,8 +116,8 @@ def join_sort_merge(fact: DataFrame, lookup: DataFrame, on: str = "key", hot: Ma
 
     Every lookup row of a key pairs with every fact row of that key. Both
     sides are shuffled on the key; sort-merge spills, so neither side has to
-    fit in memory. ``hot`` names the keys to split and their buckets; by default
-    they are measured, and an empty mapping splits none.
+    fit in memory. ``hot`` names keys to split and the buckets of each; without it
+    the facts are read once and skew is left to adaptive execution.
     """
     return _spread_join(fact, lookup, on, "inner", "merge", hot)
 
@@ -141,7 +143,7 @@ def join_sized(
     """Equi-join that broadcasts ``last`` only when it is known or checked to be small.
 
     ``small=None`` runs :func:`fits_broadcast`. Otherwise both sides shuffle
-    on ``on``, with hot keys (given, or measured) split over salt buckets.
+    on ``on``, with the ``hot`` keys split over salt buckets.
     """
     if small is None:
         small = fits_broadcast(last)
@@ -162,8 +164,8 @@ def lookup_left(
     """Give every fact row its key's last payload, or null; keeps every row.
 
     The reduced lookup is broadcast when ``small`` is true or when it passes
-    :func:`fits_broadcast`; otherwise both sides shuffle on the key with hot
-    keys salted.
+    :func:`fits_broadcast`; otherwise both sides shuffle on the key, with the
+    ``hot`` keys split.
     """
     last = last_per_key(lookup.select(on, payload, order), on, payload, order).drop(order)
     return join_sized(fact, last, on, "left", small, hot)

@@ -123,3 +123,14 @@ def apply_changes(enriched: DataFrame, changes: DataFrame, row_id: str = "rec_id
     kept = enriched.join(changes.select(row_id), row_id, "left_anti")
     gained = changes.where(F.col("new_payload").isNotNull()).withColumn("payload", F.col("new_payload"))
     return kept.unionByName(gained.select(*enriched.columns))
+
+
+def merge_payload_changes(spark: SparkSession, target: str, changes: DataFrame, version: int) -> DataFrame:
+    """Merge the rows of :func:`payload_changes` into the stored enrichment at ``target``; returns the current table.
+
+    The table is a log of ``rec_id, line, key, payload, version``, where the highest version of a row
+    counts. Only the changed rows are written, and a row that lost its payload leaves the table.
+    """
+    rows = changes.select("rec_id", "line", "key", F.col("new_payload").alias("payload"), F.lit(version).alias("version"))
+    merge_batch(spark, target, rows, f"refresh-{version}")
+    return merged_table(spark, target, keys=["rec_id"], order=["version"]).where("payload is not null").drop("version")

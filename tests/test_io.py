@@ -2,9 +2,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from ragline.operators import clustering as K
+from ragline.operators.merge import merge_batch, merge_payload_changes
+from ragline.plans import jobs
 from ragline.plans.jobs import join_text_files
-from ragline.sinks.publish import publish
-from ragline.sinks.text import assignment_text, joined_text, read_snapshot, write_centroids, write_joined
+from ragline.sinks.publish import path_exists, publish
+from ragline.sinks.text import assignment_text, joined_text, read_snapshot, write_centroids, write_joined, write_lines
 from ragline.sources.lines import scan_centroids, scan_delimited, scan_points
 
 
@@ -135,3 +137,36 @@ def test_join_jobs_run_from_file_to_file(spark, tmp_path):
         assert sorted(r[0] for r in spark.read.text(out).collect()) == lines
         with pytest.raises(FileExistsError):
             join_text_files(spark, job, f"{tmp_path}/table1", f"{tmp_path}/table2", out)
+
+
+def test_marks_of_first_lines_survive_a_round_trip(spark, scratch):
+    # Made-up lines that start with a byte-order mark, each the first of its file or not.
+    lines = ["﻿a", "﻿﻿b", "c", "﻿d", ""]
+    for parts in (1, 3, 5):
+        rows = spark.createDataFrame([(x,) for x in lines], "line string").repartition(parts)
+        write_lines(rows, "line", f"{scratch}/{parts}")
+        assert sorted(r.value for r in spark.read.text(f"{scratch}/{parts}").collect()) == sorted(lines)
+
+
+def test_one_error_names_every_lookup_line_without_a_payload(spark, scratch):
+    people = [(1, "/table1/a", 0, "1,Ann,Female"), (2, "/table1/a", 1, "2,Bo,Male"), (3, "/table1/a", 2, "3,Male,x"), (4, "/else/a", 3, "4,unknown")]
+    codes = [(0, "Female"), (1, "Male,M"), (2, "Male,,"), (3, "Eunuch"), (4, "unknown"), (5, ",,"), (6, "Male,,x"), (7, "Female,")]
+    people = spark.createDataFrame(people, "rec_id long, file_path string, line_no long, line string")
+    lookup = spark.createDataFrame([(n, "/table2/b", line) for n, line in codes], "line_no long, file_path string, line string")
+    with pytest.raises(jobs.NoPayload, match="line 0 has no payload: Female; lookup line 2 has no payload: Male,,; lookup line 7") as fault:
+        jobs.tagged_reduce_join(spark, people, lookup, f"{scratch}/out")
+    assert fault.value.lines == [(0, "Female", "Female"), (2, "Male", "Male,,"), (7, "Female", "Female,")]
+    assert not path_exists(spark, f"{scratch}/out")
+    good = lookup.where("line_no in (1, 3, 5, 6)")
+    jobs.tagged_reduce_join(spark, people, good, f"{scratch}/out")
+    assert sorted(r.value for r in spark.read.text(f"{scratch}/out").collect()) == ["2,Bo,Male,", "2,Bo,Male,M", "3,Male,x,", "3,Male,x,M"]
+
+
+def test_a_refresh_changes_only_rows_with_a_new_payload(spark, scratch):
+    rows = [(1, "a,K", "K", "old", 0), (2, "b,L", "L", "same", 0), (3, "c,M", "M", "gone", 0)]
+    merge_batch(spark, scratch, spark.createDataFrame(rows, "rec_id long, line string, key string, payload string, version int"), "enriched")
+    changes = [(1, "a,K", "K", "old", "new"), (3, "c,M", "M", "gone", None), (4, "d,N", "N", None, "first")]
+    changes = spark.createDataFrame(changes, "rec_id long, line string, key string, old_payload string, new_payload string")
+    now = merge_payload_changes(spark, scratch, changes, version=1)
+    assert {tuple(r) for r in now.collect()} == {(1, "a,K", "K", "new"), (2, "b,L", "L", "same"), (4, "d,N", "N", "first")}
+    assert spark.read.parquet(scratch).count() == 6
