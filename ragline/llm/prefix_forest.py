@@ -8,6 +8,8 @@ the prefix are enough; those are compared exactly.
 
 from __future__ import annotations
 
+import itertools
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -19,8 +21,8 @@ BITS = 64
 TREES = 48
 # Rows that a search looks up over all trees together, as a share of the rows of a block.
 EFFORT = 0.6
-# Rows of one forest, and queries that a task answers from it.
-BLOCK_ROWS, BLOCK_QUERIES = 32_768, 1024
+# Rows of one forest, queries that a task answers from it, and those that descend at once.
+BLOCK_ROWS, BLOCK_QUERIES, QUERIES_AT_ONCE = 32_768, 32_768, 1024
 
 
 class PrefixForest:
@@ -71,13 +73,15 @@ def _search(index: pd.DataFrame, queries: pd.DataFrame, k: int, trees: int, effo
         if block.empty:
             continue
         ids, rows, asks = block["vec_id"].to_numpy(), unit(matrix(block["v"])), unit(matrix(asked["v"]))
-        wanted = max(50 * k, int(effort * len(rows)))
-        for query, ask, near in zip(asked["vec_id"], asks, PrefixForest(rows, trees).candidates(asks, wanted), strict=True):
+        wanted, forest = max(50 * k, int(effort * len(rows))), PrefixForest(rows, trees)
+        parts = (forest.candidates(asks[i : i + QUERIES_AT_ONCE], wanted) for i in range(0, len(asks), QUERIES_AT_ONCE))
+        for query, ask, near in zip(asked["vec_id"], asks, itertools.chain.from_iterable(parts), strict=True):
             near = near[ids[near] != query]
-            score = rows[near] @ ask
             if len(near) > 4 * k:
-                best = score >= np.partition(score, -k)[-k]
-                near, score = near[best], score[best]
+                score = rows[near] @ ask
+                near = near[score >= np.partition(score, -k)[-k] - 1e-12]
+            # Added up in one order for every row, so equal vectors have equal scores.
+            score = (rows[near] * ask).sum(axis=1)
             top = np.lexsort((ids[near], -score))[:k]
             found.append(pd.DataFrame({"query_id": query, "vec_id": ids[near[top]], "score": score[top]}))
     return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})

@@ -1,3 +1,5 @@
+import itertools
+
 import numpy as np
 import pytest
 
@@ -82,3 +84,15 @@ def test_components_of_chains_stars_and_cycles(spark):
     found = connected_components(spark.createDataFrame([*links, *links[:9], (None, 1)], "a long, b long")).collect()
     roots = {r.node: r.root for r in found}
     assert roots == {**{i: 100 for i in range(101, 161)}, **{i: 7 for i in range(20, 60)}, 4: 3, 5: 3}
+
+
+def test_equal_vectors_are_ranked_by_id(spark):
+    # Many copies of few made-up vectors, in another order than their ids.
+    random = np.random.default_rng(9)
+    kinds = random.normal(size=(6, 37)).tolist()
+    table = spark.createDataFrame([(i, kinds[i * 7 % 6 if i % 2 else 0]) for i in range(400, 0, -1)], "vec_id long, embedding array<double>").repartition(3)
+    for query, found in itertools.groupby(sorted(nearest_vectors(table, table.where("vec_id % 9 = 0"), k=5).collect()), key=lambda r: r.query_id):
+        found = list(found)
+        assert len({r.score for r in found}) == 1 and [r.vec_id for r in found] == sorted(r.vec_id for r in found)
+        own = kinds[query * 7 % 6 if query % 2 else 0]
+        assert [r.vec_id for r in found] == [i for i in range(1, 401) if i != query and kinds[i * 7 % 6 if i % 2 else 0] == own][:5]
