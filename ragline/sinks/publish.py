@@ -4,7 +4,7 @@ A job writes into a hidden staging folder beside its target and renames it
 into place only once the write has committed. A stopped attempt therefore
 leaves nothing at the target path, and a rerun publishes a complete folder.
 A failed write removes its own staging folder; one left by a lost process stays
-hidden (its name starts with ``_``) and is never read.
+hidden (its name starts with a dot) and is never read.
 """
 
 from __future__ import annotations
@@ -36,7 +36,8 @@ def publish(spark: SparkSession, target: str, write: Callable[[str], None]) -> s
     if path_exists(spark, target):
         raise FileExistsError(f"output folder already exists: {target}")
     parent, _, name = target.rstrip("/").rpartition("/")
-    staging = f"{parent}/_{name}.attempt-{uuid.uuid4().hex}"
+    # A leading underscore would not hide a name like batch_id=3: Spark takes it for a partition.
+    staging = f"{parent}/.{name}.attempt-{uuid.uuid4().hex}"
     try:
         write(staging)
     except BaseException:
