@@ -560,6 +560,40 @@ def kmeans_converge(
     )
 
 
+def kmeans_refresh(
+    points: DataFrame, later: DataFrame, seeds: Centroids, updates: int = 14, features: str = "features"
+) -> tuple[Centroids, Centroids, dict[int, dict[str, int]]]:
+    """Fit ``points``, fit them again together with ``later`` ones, and count what changed cluster.
+
+    The second fit starts from the centroids that survive the first and keeps their ids. Returned
+    are the centroids of both fits and, for each cluster that labels a point in either: ``old_n`` and
+    ``new_n`` points labelled with it, and the ``points`` that ``moved_out`` of it or ``moved_in``.
+    All points are read once. Both labels of a point come from its coordinates, so no ids are joined.
+    """
+    both = points.select(features, F.lit(True).alias("known")).union(later.select(features, F.lit(False)))
+    held = _spread(require_vectors(both, seeds.dims, features)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        run = {"max_rounds": updates + 1, "early_stop": False, "features": features, "cached": True}
+        old = lloyd(held.where("known"), seeds, **run).labelling
+        new = lloyd(held, old, **run).labelling
+        first = assign_nearest(held, old, features, validate=False).select(features, "known", F.col("cluster_id").alias("old"))
+        pairs = assign_nearest(first, new, features, validate=False).groupBy("known", "old", F.col("cluster_id").alias("new")).count()
+        known, moved = F.col("known").cast("long"), (F.col("known") & (F.col("old") != F.col("new"))).cast("long")
+        none = F.lit(0).cast("long")
+
+        def side(cluster: str, old_n, new_n, moved_out, moved_in):
+            counts = {"old_n": old_n, "new_n": new_n, "moved_out": moved_out, "moved_in": moved_in}
+            return F.struct(F.col(cluster).alias("cluster_id"), *[(n * F.col("count")).alias(name) for name, n in counts.items()])
+
+        sides = F.array(side("old", known, none, moved, none), side("new", none, F.lit(1).cast("long"), none, moved))
+        totals = pairs.select(F.explode(sides).alias("c")).select("c.*").groupBy("cluster_id").agg(
+            *[F.sum(name).alias(name) for name in ("old_n", "new_n", "moved_out", "moved_in")]
+        )
+        return old, new, {r["cluster_id"]: r.asDict() for r in totals.collect()}
+    finally:
+        held.unpersist()
+
+
 def hash_sample(points: DataFrame, row_id: str, fraction: float, seed: int = 0) -> DataFrame:
     """A Bernoulli sample decided by a hash of ``row_id``: the same rows on every re-execution."""
     if not 0 < fraction <= 1:

@@ -48,9 +48,9 @@ def split_points(stream: DataFrame, dims: int, dtype: str = "double") -> tuple[D
     checked = stream.withColumn("problem", point_problem("line", dtype, labelled=True, dims=dims))
     bad = checked.where(F.col("problem").isNotNull())
     tokens = split_fields("line", " ")
-    good = checked.where(F.col("problem").isNull()).withColumn(
-        "features", F.slice(tokens, 1, F.size(tokens) - 1).cast(f"array<{dtype}>")
-    )
+    # A later filter on the coordinates may be tried on lines with a problem too.
+    coordinates = F.slice(tokens, 1, F.greatest(F.size(tokens) - 1, F.lit(0))).try_cast(f"array<{dtype}>")
+    good = checked.where(F.col("problem").isNull()).withColumn("features", coordinates)
     return good, bad
 
 

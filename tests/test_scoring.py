@@ -66,6 +66,43 @@ def test_later_points_are_scored_and_bad_lines_quarantined(spark, made, scratch)
     assert all((r.cluster_id is None) == (r.problem is not None) for r in rows)
 
 
+def test_refresh_tells_what_new_points_change(spark, made, scratch):
+    base, points, seeds = made
+    # A new group far from all others, and one around a known point, pull centroids along.
+    random = np.random.default_rng(5)
+    later = np.vstack([np.full((90, 2), 140.0), points[:1].repeat(200, axis=0) + 4]) + random.normal(size=(290, 2)).round(2)
+    lines = [(i, "/new", i, f"{x} {y} label") for i, (x, y) in enumerate(later.tolist())] + [(900, "/new", 900, "1 x label")]
+    spark.createDataFrame(lines, "point_id long, file_path string, line_no long, line string").write.parquet(f"{base}/new_point_lines.parquet")
+
+    def ids_fitted(data, centres, updates=14):
+        for _ in range(updates):
+            ids = np.array(sorted(centres))
+            own = ids[nearest(data, np.array([centres[i] for i in ids]))[0]]
+            centres = {i: data[own == i].mean(axis=0) for i in ids if (own == i).any()}
+        return centres
+
+    def labels(data, centres):
+        ids = np.array(sorted(centres))
+        return ids[nearest(data, np.array([centres[i] for i in ids]))[0]]
+
+    everything = np.vstack([points, later])
+    old = ids_fitted(points, dict(enumerate(seeds)))
+    new = ids_fitted(everything, old)
+    before, after = labels(points, old), labels(everything, new)
+    rows = {r.cluster_id: r for r in scoring.kmeans_refresh_job(spark, base).collect()}
+    assert rows.keys() == old.keys()
+    assert sum(r.moved_out for r in rows.values()) == sum(r.moved_in for r in rows.values()) > 0
+    for i, r in rows.items():
+        stayed = ((before == i) & (after[: len(points)] == i)).sum()
+        assert r.old_centroid == pytest.approx(old[i])
+        assert (r.old_n, r.new_n) == ((before == i).sum(), (after == i).sum())
+        assert (r.moved_out, r.moved_in) == (r.old_n - stayed, (after[: len(points)] == i).sum() - stayed)
+        if i in new:
+            assert r.new_centroid == pytest.approx(new[i]) and r.shift == pytest.approx(np.linalg.norm(new[i] - old[i]))
+        else:
+            assert r.new_centroid is None and r.shift is None
+
+
 def test_quarantine_holds_whole_lines(spark, scratch):
     lines = spark.createDataFrame([(1, "f", 0, "0 0 a"), (2, "f", 1, "0 a"), (2, "f", 1, "0 a")], "point_id long, file_path string, line_no long, line string")
     model = spark.createDataFrame([(3, [0.0, 0.0], None)], "cluster_id int, centroid array<double>, reach double")
