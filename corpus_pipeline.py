@@ -7,7 +7,7 @@ order. Each stage reads what the one before it wrote.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ragline.llm.minhash_dedup import near_duplicates
@@ -21,11 +21,17 @@ from ragline.session import fresh_dir, table, with_places
 TOXIC_FROM = 0.3
 
 
+def set_aside(docs: DataFrame, *names: str) -> tuple[DataFrame, list[Column]]:
+    """``docs`` with columns of these names renamed, and the columns that restore it."""
+    held = {c: f"{c}_of_document" for c in docs.columns if c.lower() in names}
+    return docs.withColumnsRenamed(held), [F.col(held.get(c, c)).alias(c) for c in docs.columns]
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity score, learned from the labels, is low."""
     model = fit_toxicity(docs, table(spark, sf_dir, "labels"))
-    scored = score_toxicity(docs, model, "toxicity")
-    return scored.where(F.col("toxicity") < TOXIC_FROM).select(*docs.columns)
+    free, columns = set_aside(docs, "toxicity")
+    return score_toxicity(free, model, "toxicity").where(F.col("toxicity") < TOXIC_FROM).select(*columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,16 +49,18 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A character that a cut splits becomes the replacement character.
     """
-    cut = remove_repeats(docs)
+    free, columns = set_aside(docs, "kept", "n_bytes", "n_removed", "n_spans")
+    cut = remove_repeats(free)
     left = F.make_valid_utf8(F.col("kept").cast("string"))
     texts = cut.withColumn("text", F.when(F.col("n_removed") > 0, left).otherwise(F.col("text")))
     kept = texts.where((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_bytes")))
-    return kept.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    return kept.withColumn("n_chars", F.length("text").cast("long")).select(*columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, laid out so that every stretch has its share of each source."""
-    return in_mixed_order(mix_sources(docs)).select(*docs.columns)
+    free, columns = set_aside(docs, "mix_slot", "mix_place")
+    return in_mixed_order(mix_sources(free)).select(*columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

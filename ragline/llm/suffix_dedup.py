@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ragline.llm.components import stored
@@ -175,8 +175,10 @@ def _repeated_strings(docs: DataFrame, uses: DataFrame) -> DataFrame:
                 data = _bytes(text)
                 place = {(a, o): (f, z) for f, z, a, o in zip(*(c.tolist() for c in fragments(data)), strict=True)}
                 for w in asked:
-                    first, last = place[w["anchor"], w["own"]]
-                    rows.append({**w, "data": data[first : last + WIDTH].tobytes()})
+                    # Another text whose row has the same hash may hold the fragment.
+                    if (w["anchor"], w["own"]) in place:
+                        first, last = place[w["anchor"], w["own"]]
+                        rows.append({**w, "data": data[first : last + WIDTH].tobytes()})
             yield pa.RecordBatch.from_pylist(rows, FRAGMENT)
 
     pieces = stored(texts.mapInArrow(cut, "anchor long, own long, uses long, kinds long, data binary").dropDuplicates(["anchor", "own"]), "fragments")
@@ -198,6 +200,11 @@ def _repeated_strings(docs: DataFrame, uses: DataFrame) -> DataFrame:
 FRAGMENT = pa.schema([("anchor", pa.int64()), ("own", pa.int64()), ("uses", pa.int64()), ("kinds", pa.int64()), ("data", pa.binary())])
 
 
+def _row_hash() -> Column:
+    """What rows are joined by. Rows may share it: each takes only what its own text holds."""
+    return F.xxhash64("doc_id", "text")
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with ``kept`` (binary, what is left of the text), ``n_bytes``, ``n_removed`` and ``n_spans``.
 
@@ -206,7 +213,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     A null text is empty; columns of these names are replaced, and all rows are kept.
     """
     names = ("kept", "n_bytes", "n_removed", "n_spans")
-    row = F.xxhash64("doc_id", "text").alias("row")
+    row = _row_hash().alias("row")
     texts = docs.select(row, F.col("text").cast("string").alias("text"))
 
     def read(batches):

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ragline.llm.tokens import texts_of
 
-# Labelled documents that a model is fitted on, at most, and terms of its lexicon.
+# Labelled documents that a model is fitted on, at most, and terms of its lexicon, unless told otherwise.
 FIT_ROWS, MAX_TERMS = 12_000, 500
 # A term needs so many toxic documents, and must be so many times as frequent there.
 MIN_DOCS, MIN_RATIO = 5, 25.0
@@ -44,7 +44,7 @@ def quoted_words(text: str, starts: np.ndarray) -> np.ndarray:
     """
     quoted, opened = np.zeros(len(starts), bool), None
     for m in _QUOTES.finditer(text):
-        before, after = text[: m.start()][-1:], text[m.end() : m.end() + 1]
+        before, after = text[max(0, m.start() - 1) : m.start()], text[m.end() : m.end() + 1]
         place = int(np.searchsorted(starts, m.start()))
         touches = bool(before) and not before.isspace()
         if opened is not None and (touches or not after.strip()):
@@ -178,7 +178,7 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(features @ self.weights, -30, 30)))
 
 
-def _choose_terms(counts: pd.DataFrame, toxic: int, clean: int) -> dict[str, float]:
+def _choose_terms(counts: pd.DataFrame, toxic: int, clean: int, most: int) -> dict[str, float]:
     """Terms typical of toxic texts, shortest beginnings first; a term that one of them covers is left out."""
     ratio = ((counts["toxic"] + 0.5) / (toxic + 1)) / ((counts["clean"] + 0.5) / (clean + 1))
     good = counts.assign(weight=np.log(ratio))[(counts["toxic"] >= MIN_DOCS) & (ratio >= MIN_RATIO)]
@@ -187,18 +187,18 @@ def _choose_terms(counts: pd.DataFrame, toxic: int, clean: int) -> dict[str, flo
     for r in good.sort_values(["whole", "size", "term"]).itertuples():
         if not any(r.term[:n] + "*" in chosen for n in STEMS if n < len(r.term.rstrip("*")) + r.whole):
             chosen[r.term] = (r.toxic, r.weight)
-    kept = sorted(chosen, key=lambda t: (-chosen[t][0], t))[:MAX_TERMS]
+    kept = sorted(chosen, key=lambda t: (-chosen[t][0], t))[:most]
     return {t: chosen[t][1] for t in kept}
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS, max_terms: int = MAX_TERMS) -> ToxicityModel:
     """Learn terms and weights from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic``).
 
-    At most FIT_ROWS labelled documents are used, chosen by a hash of their id. Null labels are
-    left out. Without any toxic or any clean example the lexicon is empty and all scores are alike.
+    At most ``fit_rows`` labelled documents are used, chosen by a hash of their id, and the lexicon
+    keeps the ``max_terms`` terms found in most toxic ones. Null labels are left out. Without any toxic or any clean example the lexicon is empty and all scores are alike.
     """
     known = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIT_ROWS)
+    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows)
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", F.col("toxic").cast("int")).persist()
 
     def terms(batches):
@@ -221,7 +221,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     )
     lexicon = _choose_terms(counts.where(F.col("toxic") >= MIN_DOCS).where(
         F.col("toxic") * n.get(False, 0) >= F.col("clean") * MIN_RATIO * n.get(True, 0)
-    ).toPandas(), n.get(True, 0), n.get(False, 0)) if len(n) == 2 else {}
+    ).toPandas(), n.get(True, 0), n.get(False, 0), max_terms) if len(n) == 2 else {}
     model = ToxicityModel(lexicon, np.zeros(6))
     rows = model_features(sample, model, ["toxic"]).toPandas()
     sample.unpersist()

@@ -60,3 +60,15 @@ def test_sequences_follow_the_mixture(spark, scratch):
     pieces = corpus_pipeline.pack(spark, spark.read.parquet(f"{scratch}/mixed"), scratch).collect()
     first = [(p.doc_id, p.start) for p in sorted(pieces, key=lambda p: p.sequence_id) if p.offset == 0]
     assert len(first) > 100 and first == sorted(first)
+
+
+def test_columns_named_like_those_of_a_stage_are_kept(spark, scratch):
+    names = ["toxicity", "kept", "n_bytes", "n_removed", "n_spans", "mix_slot", "Mix_place"]
+    rows = [(i, f"a plain text number {i}", "s", *names) for i in range(5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, " + ", ".join(f"{n} string" for n in names))
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    for stage in (corpus_pipeline.cut_repeats, corpus_pipeline.mix):
+        docs = stage(spark, docs, scratch)
+    assert docs.columns[3:] == names and {tuple(r) for r in docs.collect()} == set(rows)
+    free, columns = corpus_pipeline.set_aside(docs, "toxicity")
+    assert "toxicity" not in free.columns and free.select(*columns).columns == docs.columns

@@ -3,6 +3,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ragline.llm import suffix_dedup
 from ragline.llm.suffix_dedup import remove_repeats, suffix_order
@@ -66,3 +67,12 @@ def test_long_text_after_a_short_one(spark):
     long = long[:900_000] + long[524_000:525_000] + long[900_000:] + short[:300]
     docs = spark.createDataFrame([(1, short), (2, long)], "doc_id long, text string").coalesce(1)
     assert sorted((r.doc_id, r.n_removed) for r in remove_repeats(docs).collect()) == [(1, 300), (2, 2300)]
+
+
+def test_texts_whose_rows_have_one_hash(spark, monkeypatch):
+    # All rows get the same hash here.
+    monkeypatch.setattr(suffix_dedup, "_row_hash", lambda: F.lit(7).cast("long"))
+    pick = random.Random(5)
+    a, b, c = ("".join(pick.choices("abcdefgh", k=900)) for _ in range(3))
+    docs = spark.createDataFrame([(1, a + b[:400]), (2, b + c[:250]), (3, c)], "doc_id long, text string")
+    assert {r.doc_id: r.n_removed for r in remove_repeats(docs).collect()} == {1: 400, 2: 650, 3: 250}

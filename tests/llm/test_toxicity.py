@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ragline.llm.toxicity import LexiconAutomaton, ToxicityModel, fit_toxicity, score_toxicity
+from ragline.llm.toxicity import LexiconAutomaton, ToxicityModel, fit_toxicity, quoted_words, score_toxicity
 
 
 def edits(a, b):
@@ -74,3 +74,17 @@ def test_a_hit_is_quoted_between_near_marks_only(text, quoted):
     plain = ToxicityModel({"grumblefoot": 3.0}, np.zeros(6)).scorer()(re.sub('["«»]', "", text))
     assert (features[3] > 0) == quoted
     assert quoted or features == plain
+
+
+def test_many_marks_in_a_long_text():
+    text = 'so "word" was said ' * 200_000
+    starts = np.array([m.start() for m in re.finditer("[a-z]+", text)])
+    assert (quoted_words(text, starts).reshape(-1, 4) == [False, True, False, False]).all()
+
+
+def test_a_lexicon_keeps_the_most_frequent_terms(spark):
+    # Made-up words that stand for insults; the second is in fewer texts.
+    rows = [(i, ("zzgrum " if i < 20 else "") + ("qqfoot " if i < 9 else "") + "plain words") for i in range(80)]
+    docs, labels = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(i, int(i < 20)) for i in range(80)], "doc_id long, toxic int")
+    assert [t[:2] for t in fit_toxicity(docs, labels, max_terms=1).terms] == ["zz"]
+    assert {t[:2] for t in fit_toxicity(docs, labels).terms} == {"zz", "qq"}
