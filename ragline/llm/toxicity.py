@@ -144,17 +144,18 @@ class ToxicityModel:
 
         def features(text: str) -> list[float]:
             text = text.lower()
-            hits = []
+            # Held apart from the kept words, which may be emptied in the middle of a text.
+            found = {}
             for word in set(_WORD.findall(text)):
                 if word not in seen:
                     if len(seen) >= KEPT_WORDS:
                         seen.clear()
                     seen[word] = automaton.match(word)
                 if seen[word]:
-                    hits.append(word)
-            if not hits:
+                    found[word] = seen[word]
+            if not found:
                 return [1.0, 0.0, 0.0, 0.0, 0.0, 0.0]
-            found, marks = {w: seen[w] for w in hits}, _QUOTES.search(text)
+            marks = _QUOTES.search(text)
             inside = quoted_words(text, np.array([m.start() for m in _WORD.finditer(text)])) if marks else None
             exact = edited = quoted = 0.0
             places, n = [], 0

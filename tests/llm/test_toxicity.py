@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ragline.llm import toxicity
 from ragline.llm.toxicity import LexiconAutomaton, ToxicityModel, fit_toxicity, quoted_words, score_toxicity
 
 
@@ -33,6 +34,18 @@ def test_automaton_equals_edit_distance_to_every_term():
         assert automaton.match(word) == min(found, default=None), word
 
 
+def test_features_stay_the_same_when_the_kept_words_are_emptied_inside_a_text(monkeypatch):
+    # A made-up text; "grumblefoot" stands for an insult.
+    text = "grumblefoot " + " ".join(a + b for a in "abcdef" for b in "ghijkl") + " grumblfoot"
+    model = ToxicityModel({"grumblefoot": 2.0}, np.zeros(6))
+    whole = model.scorer()(text)
+    assert whole[1] > 0 and whole[2] > 0
+    for most in range(1, 39):
+        monkeypatch.setattr(toxicity, "KEPT_WORDS", most)
+        features = model.scorer()
+        assert features(text) == features(text) == whole
+
+
 def test_held_out_documents_are_told_apart(spark):
     # Made-up texts; "grumblefoot" stands for an insult, which some of them misspell or quote.
     pick = random.Random(1)
