@@ -46,6 +46,17 @@ def test_features_stay_the_same_when_the_kept_words_are_emptied_inside_a_text(mo
         assert features(text) == features(text) == whole
 
 
+def test_one_task_scores_more_distinct_words_than_it_keeps(spark):
+    # Made-up texts; "grumblefoot" stands for an insult, here with every letter but the first misspelled.
+    hits = " ".join("grumblefoot"[:i] + x + "grumblefoot"[i + 1 :] for i in range(1, 11) for x in "xyz")
+    letters = F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")
+    words = spark.range(0, 450_000, 1, 1).groupBy((F.col("id") / 10_000).cast("int").alias("doc_id"))
+    docs = words.agg(F.concat_ws(" ", F.lit(hits), F.collect_list(letters)).alias("text")).coalesce(1)
+    model = ToxicityModel({"grumblefoot": 2.0}, np.array([-9.0, 0, 3, 0, 0, 0]))
+    scores = [r.score for r in score_toxicity(docs, model).select("score").collect()]
+    assert len(scores) == 45 and len(set(scores)) == 1 and scores[0] > 0.5
+
+
 def test_held_out_documents_are_told_apart(spark):
     # Made-up texts; "grumblefoot" stands for an insult, which some of them misspell or quote.
     pick = random.Random(1)
