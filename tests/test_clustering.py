@@ -1,3 +1,4 @@
+import numpy as np
 import pytest
 
 from ragline.operators import clustering as K
@@ -155,3 +156,48 @@ def test_hash_sample_is_repeatable(spark):
 def test_assignment_never_shuffles_points(spark):
     assigned = K.assign_nearest(points(spark, BLOBS), seeds((0, 0), (10, 10)))
     assert "Exchange" not in assigned._jdf.queryExecution().executedPlan().toString()
+
+
+def brute_force(x, matrix):
+    dist = sum((x[:, j, None] - matrix[None, :, j]) ** 2 for j in range(x.shape[1]))
+    rows = np.arange(len(x))
+    best = dist.argmin(axis=1)
+    least = dist[rows, best]
+    dist[rows, best] = np.inf
+    return best, least, dist.min(axis=1)
+
+
+@pytest.mark.parametrize("dims, k, spread", [(1, 5, 20), (3, 40, 9), (3, 300, 1e6), (8, 12, 3)])
+def test_tiles_give_each_point_the_nearest_centroid_and_the_next(dims, k, spread):
+    pick = np.random.default_rng(5)
+    # Few different places, so that many distances tie.
+    x = np.round(pick.normal(size=(5_003, dims)) * spread)
+    matrix = x[pick.choice(len(x), k)]
+    order = K._tiled(x)
+    assert sorted(order) == list(range(len(x)))
+    found = K._nearest_in_tiles(*K._tiles(x[order]), matrix, second=True)
+    for got, want in zip(found, brute_force(x[order], matrix), strict=True):
+        assert np.array_equal(got.ravel()[: len(x)], want)
+
+
+def test_a_tile_meets_only_centroids_that_can_be_nearest():
+    x = np.random.default_rng(6).normal(size=(40_000, 2))
+    tiles, about = K._tiles(x[K._tiled(x)])
+    # Tiles of an area small against that of all points.
+    assert np.median(about[:, 2]) < 0.2
+
+
+@pytest.mark.parametrize("kind", ["double", "bigint"])
+def test_packed_points_add_up_like_rows(spark, kind):
+    big = 2**53 if kind == "bigint" else 300
+    rows = [([i % 7 * big, i % 11],) for i in range(1_000)]
+    df = spark.createDataFrame(rows, f"features array<{kind}>") if kind == "bigint" else spark.createDataFrame(
+        [([float(v) for v in r[0]],) for r in rows], "features array<double>")
+    models = [K.Centroids.from_mapping({4: [0.0, 0.0], 9: [5.0 * big, 5.0]})]
+    packed = K.pack_points(df.repartition(3), 2)
+    assert packed.columns[0] == "n" and packed.agg({"n": "sum"}).first()[0] == 1_000
+    totals = {r["cluster_id"]: r for r in K.cluster_totals(packed, models).collect()}
+    for cluster, near in ((4, (0, 1, 2)), (9, (3, 4, 5, 6))):
+        mine = [r[0] for r in rows if r[0][0] // big in near]
+        got = totals[cluster]
+        assert (got["n"], int(got["s0"]), int(got["s1"])) == (len(mine), sum(r[0] for r in mine), sum(r[1] for r in mine))
