@@ -7,7 +7,7 @@ from ragline.plans import jobs
 from ragline.plans.jobs import join_text_files
 from ragline.sinks.publish import path_exists, publish
 from ragline.sinks.text import assignment_text, joined_text, read_snapshot, write_centroids, write_joined, write_lines
-from ragline.sources.lines import scan_centroids, scan_delimited, scan_points
+from ragline.sources.lines import point_problem, scan_centroids, scan_delimited, scan_points
 
 
 def test_joined_text_styles(spark, scratch):
@@ -170,3 +170,26 @@ def test_a_refresh_changes_only_rows_with_a_new_payload(spark, scratch):
     now = merge_payload_changes(spark, scratch, changes, version=1)
     assert {tuple(r) for r in now.collect()} == {(1, "a,K", "K", "new"), (2, "b,L", "L", "same"), (4, "d,N", "N", "first")}
     assert spark.read.parquet(scratch).count() == 6
+
+
+def test_short_plain_lines_need_no_further_check(spark):
+    lines = ["1 2 a", "1. .5 a  ", "-1e9 +2E-7 a", "1e308 1 a", "1e309 1 a", "1e99 " + "9" * 250 + " a", "9" * 400 + " 1 a", "1 2", "1 2 3 a",
+             "1  2 a", " 1 2 a", "NaN 1 a", "x 1 a", "1 2 a b", "", " ", "1 2 a\n", "9223372036854775807 1 a", "9223372036854775808 1 a", None]
+    df = spark.createDataFrame([(line,) for line in lines], "line string")
+    for dtype in ("double", "bigint"):
+        for labelled in (True, False):
+            # With the dimension as a column, every line is checked token by token.
+            got = df.select(point_problem("line", dtype, labelled, 2).alias("quick"), point_problem("line", dtype, labelled, F.lit(2)).alias("full")).collect()
+            assert [r["quick"] for r in got] == [r["full"] for r in got]
+
+
+def test_kmeans_jobs_check_each_point_once(spark, scratch, monkeypatch):
+    points = spark.createDataFrame([(i, f"{i} {i % 3} a") for i in range(9)], "point_id long, line string")
+    seeds = spark.createDataFrame([(0, "0 0 a"), (1, "8 1 b")], "line_no long, line string")
+    checks, require = [], K.require_vectors
+    monkeypatch.setattr(K, "require_vectors", lambda *args: checks.append(args) or require(*args))
+    rows = jobs.kmeans_snapshots(spark, points, seeds, f"{scratch}/c-", f"{scratch}/labels", updates=2)
+    assert [r["cluster_id"] for r in rows.orderBy("point_id").collect()] == [0] * 4 + [1] * 5 and not checks
+    bad = points.union(spark.createDataFrame([(9, "1e999 0 a")], points.schema))
+    with pytest.raises(Exception, match="malformed point line"):
+        jobs.kmeans_snapshots(spark, bad, seeds, f"{scratch}/d-", f"{scratch}/others", updates=2)
