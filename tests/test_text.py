@@ -67,3 +67,13 @@ def test_key_from_line_equals_key_from_fields(spark, lines):
     df = spark.createDataFrame([(line,) for line in lines], "line string")
     got = df.select(first_in_line("line", words).alias("a"), first_in(split_fields("line"), words).alias("b")).collect()
     assert all(r["a"] == r["b"] for r in got)
+
+
+def test_one_character_separators_are_trimmed_without_a_regular_expression(spark):
+    lines = ["a,b,,", "a,,b", "", ",,,", " a , ", "é,ß,,", "a,b\n,", "a\\,", None]
+    df = spark.createDataFrame([(line,) for line in lines], "line string").coalesce(1)
+    fields = df.select(split_fields("line").alias("f"))
+    assert [r["f"] for r in fields.collect()] == [
+        ["a", "b"], ["a", "", "b"], [""], [], [" a ", " "], ["é", "ß"], ["a", "b\n"], ["a\\"], None,
+    ]
+    assert "regexp_replace" not in fields._jdf.queryExecution().toString()
