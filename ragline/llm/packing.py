@@ -13,22 +13,28 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ragline.llm.components import stored
-from ragline.llm.tokens import release_encoders, text_encoder, texts_of
+from ragline.llm.tokens import release_encoders, text_encoder
 from ragline.session import with_places
 
 # A shard of the index is closed at so many documents or ids.
 SHARD_DOCS, SHARD_IDS = 512, 1_000_000
 K1, B = 1.2, 0.75
+# An id is common in a shard when one in so many documents has it.
+COMMON = 32
 # Terms by which documents are sorted, and windows that one document may begin.
 KEY_TERMS, DOC_WINDOWS = 4, 1 << 20
 
 
 class ShardIndex:
-    """Inverted index of a shard: for every id that occurs, the documents with it and their BM25 weights."""
+    """Inverted index of a shard: for every id that occurs, the documents with it and their BM25 weights.
+
+    Ids in many documents have a row of weights for all documents instead, which are added up faster.
+    """
 
     def __init__(self, documents: list[np.ndarray], idf: np.ndarray, mean_length: float):
         self.n, self.used = len(documents), np.zeros(len(documents), bool)
@@ -36,26 +42,39 @@ class ShardIndex:
         sizes = np.array([len(ids) for ids in documents])
         owner, term, tf = np.repeat(np.arange(self.n, dtype=np.int32), [len(t) for t in terms]), np.concatenate(terms), np.concatenate(uses)
         weight = idf[term] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * sizes[owner] / mean_length))
-        order = np.argsort(term, kind="stable")
+        # Ids of two bytes are sorted several times as fast.
+        order = np.argsort(term.astype(np.uint16) if len(idf) <= 1 << 16 else term, kind="stable")
         self.terms, self.owner, self.weight = terms, owner[order], weight[order]
         present, first = np.unique(term[order], return_index=True)
         self.first, self.last = np.zeros(len(idf), np.int64), np.zeros(len(idf), np.int64)
         self.first[present], self.last[present] = first, np.append(first[1:], len(term))
+        common = present[(self.last - self.first)[present] * COMMON >= self.n]
+        self.row, self.rows = np.full(len(idf), -1), np.zeros((len(common), self.n))
+        self.row[common] = np.arange(len(common))
+        held = self.row[term]
+        self.rows[held[held >= 0], owner[held >= 0]] = weight[held >= 0]
 
     def scores(self, document: int) -> np.ndarray:
         """BM25 of every document for the ids of one of them."""
-        first = self.first[self.terms[document]]
-        n = self.last[self.terms[document]] - first
-        at = np.repeat(first - np.append(0, np.cumsum(n)[:-1]), n) + np.arange(n.sum())
-        return np.bincount(self.owner[at], self.weight[at], self.n)
+        terms = self.terms[document]
+        row = self.row[terms]
+        terms = terms[row < 0]
+        first = self.first[terms]
+        n = self.last[terms] - first
+        at = np.repeat(first - (np.cumsum(n) - n), n) + np.arange(n.sum())
+        return np.bincount(self.owner[at], self.weight[at], self.n) + self.rows[row[row >= 0]].sum(axis=0)
 
 
 def standing_out(ids: np.ndarray, idf: np.ndarray, rank: np.ndarray) -> list[int]:
     """Ranks of the terms of a document with the highest tf-idf, highest first; those of rank -1 don't count."""
     terms, uses = np.unique(ids, return_counts=True)
-    shared = rank[terms] >= 0
-    terms, weight = terms[shared], (uses * idf[terms])[shared]
-    return rank[terms[np.lexsort((terms, -weight))[:KEY_TERMS]]].tolist()
+    ranks = rank[terms]
+    weight, found = np.where(ranks >= 0, uses * idf[terms], -1.0), []
+    # The first of equal ones is taken, which is the smallest id.
+    while len(found) < KEY_TERMS and weight[best := int(weight.argmax())] >= 0:
+        found.append(int(ranks[best]))
+        weight[best] = -1.0
+    return found
 
 
 def fill_windows(index: ShardIndex, sizes: list[int], window: int, room: int):
@@ -97,12 +116,13 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, window: int = 1
     source = docs.select(F.col("doc_id").cast("long"), at.alias("place"), F.col("text").cast("string"))
 
     def encode(batches):
-        encoder, end = text_encoder(tokenizer), np.array([end_id], "<u4").tobytes()
+        encoder = text_encoder(tokenizer)
         for batch in batches:
-            ids = [encoder(t) + end for t in texts_of(batch.column(2))]
-            yield pa.RecordBatch.from_arrays([
-                *batch.columns[:2], pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(ids, pa.binary()),
-            ], ["doc_id", "place", "doc_tokens", "ids"])
+            done = 0
+            for ids in encoder.column(batch.column(2), end_id):
+                rows, done = batch.slice(done, len(ids)), done + len(ids)
+                tokens = pc.divide(pc.binary_length(ids), 4)
+                yield pa.RecordBatch.from_arrays([*rows.columns[:2], tokens, ids.cast(pa.binary())], ["doc_id", "place", "doc_tokens", "ids"])
 
     encoded = stored(source.mapInArrow(encode, "doc_id long, place long, doc_tokens long, ids binary"), "encoded", compression="zstd")
     if not place:

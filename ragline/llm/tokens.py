@@ -14,6 +14,7 @@ import unicodedata
 from array import array
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,12 +22,21 @@ from pyspark.sql import functions as F
 # White space as Unicode and the tokenizers define it.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _PIECES = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+# Bytes by kind: 1 white space, 2 a letter, 3 a sign that ends a run of letters, as an apostrophe may not.
+_KINDS = bytes(
+    1 if chr(b) in "\t\n\v\f\r " else 2 if chr(b).isalpha() else 3 if 32 < b < 127 and not chr(b).isdigit() and b != 39 else 0
+    for b in range(128)
+) + bytes(128)
+# White space of more than one byte.
+_WIDE = re.compile(b"|".join(c.encode() for c in map(chr, range(128, 0x3001)) if re.match(f"[{SPACE}]", c)))
 # Pieces kept by one task; the table is emptied when it is full, which costs time only.
 KEPT_PIECES = 700_000
 # Characters of the longest piece kept; text written without spaces seldom repeats a longer one.
 KEPT_LETTERS = 24
 # Texts turned into Python strings at once.
 SLICE_ROWS = 256
+# Bytes of texts that are cut into pieces at once; a longer text is cut alone.
+SLICE_BYTES = 1 << 22
 
 
 def tokenizer_file(name: str) -> str:
@@ -96,6 +106,60 @@ class TextEncoder:
         get, piece = self.kept.get, self.piece
         return b"".join([get(p) or piece(p) for p in _PIECES.findall(text)])
 
+    def column(self, texts: pa.Array, end_id: int) -> Iterator[pa.Array]:
+        """Ids of a column of texts, each followed by ``end_id``, in stretches of rows; null is empty.
+
+        The pieces of a stretch are numbered first, so each distinct one is looked up once.
+        """
+        texts = texts.cast(pa.large_string()).fill_null("")
+        if not len(texts):
+            return
+        _, offsets, data = texts.buffers()
+        offsets = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
+        edges = np.flatnonzero(np.diff(offsets[:-1] // SLICE_BYTES)) + 1
+        for lo, hi in zip([0, *edges], [*edges, len(texts)], strict=True):
+            at = offsets[lo : hi + 1] - offsets[lo]
+            yield self._stretch(data.slice(offsets[lo], at[-1]) if at[-1] else pa.py_buffer(b""), at, end_id)
+
+    def _stretch(self, data: pa.Buffer, at: np.ndarray, end_id: int) -> pa.Array:
+        starts = piece_starts(data, at)
+        pieces = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(np.append(starts, at[-1])), data])
+        numbered = pieces.dictionary_encode()
+        get, piece = self.kept.get, self.piece
+        found = [get(p) or piece(p) for p in numbered.dictionary.to_pylist()]
+        size = np.array([len(i) // 4 for i in found], np.int64)
+        number = numbered.indices.to_numpy()
+        sizes = size[number]
+        before = np.append(0, np.cumsum(sizes))
+        place = np.repeat((np.cumsum(size) - size)[number] - before[:-1], sizes) + np.arange(before[-1])
+        ends = before[np.searchsorted(starts, at)]
+        ids = np.insert(np.frombuffer(b"".join(found), "<u4")[place], ends[1:], end_id)
+        return pa.Array.from_buffers(
+            pa.large_binary(), len(at) - 1, [None, pa.py_buffer(4 * (ends + np.arange(len(at)))), pa.py_buffer(ids)]
+        )
+
+
+def piece_starts(data: pa.Buffer, at: np.ndarray) -> np.ndarray:
+    """Where texts in UTF-8, which stand one after another from ``at`` on, can be cut without a change of their ids.
+
+    That is where white space starts, between a letter and a sign, and between one line end or tab and a letter.
+    """
+    raw = data.to_pybytes()
+    kind = np.frombuffer(raw.translate(_KINDS), np.uint8)
+    first = kind == 1
+    last = first
+    if not raw.isascii():
+        last = first.copy()
+        for m in _WIDE.finditer(raw):
+            first[m.start()] = last[m.end() - 1] = True
+    cut = first.copy()
+    cut[1:] &= ~last[:-1]
+    cut[at[:-1][np.diff(at) > 0]] = True
+    letter = kind == 2
+    alone = cut & (kind == 1) & (np.frombuffer(raw, np.uint8) != 32)
+    cut[1:] |= (letter[:-1] & (kind[1:] == 3)) | (alone[:-1] & letter[1:])
+    return np.flatnonzero(cut)
+
 
 @functools.lru_cache(maxsize=2)
 def text_encoder(path: str) -> TextEncoder:

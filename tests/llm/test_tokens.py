@@ -1,9 +1,13 @@
+import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from plain_ids import plain_ids
+from tokenizers import Tokenizer
 
+from ragline.llm import tokens
 from ragline.llm.token_counts import token_counts
 from ragline.llm.token_files import pack_ids, read_range, read_token_files, unpack_ids, write_token_files
 from ragline.llm.tokens import TextEncoder
@@ -17,6 +21,29 @@ def test_ids_equal_those_of_the_whole_text(vocabularies, odd_texts, name):
         assert np.frombuffer(encode(text or ""), "<u4").tolist() == plain_ids(path, text), text
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_a_column_has_the_ids_of_its_whole_texts(vocabularies, odd_texts, monkeypatch, name):
+    monkeypatch.setattr(tokens, "SLICE_BYTES", 500)
+    # Made-up texts of letters, signs and white space in any order.
+    pick, parts = random.Random(3), [*"abZ19 \n\t\r.,'\"&-é\xa0\u3000日Σ…“s\u0338\u0301", "'s", "'re", " the"]
+    texts = ["cut off", *odd_texts, *("".join(pick.choices(parts, k=pick.randint(0, 40))) for _ in range(3000))]
+    plain = Tokenizer.from_file(f"{vocabularies}/{name}")
+    plain.encode_special_tokens = True
+    encode = TextEncoder(f"{vocabularies}/{name}")
+    found = [ids for part in encode.column(pa.array(texts).slice(1), 7) for ids in part.to_pylist()]
+    for text, ids in zip(texts[1:], found, strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == [*plain.encode(text or "", add_special_tokens=False).ids, 7], text
+    assert list(encode.column(pa.array([], pa.string()), 7)) == []
+
+
+def test_a_new_word_is_encoded_once_whatever_sign_follows(vocabularies, monkeypatch):
+    encode, asked = TextEncoder(f"{vocabularies}/byte_bpe_50k.json"), []
+    piece = encode.piece
+    monkeypatch.setattr(encode, "piece", lambda p: asked.append(p) or piece(p))
+    list(encode.column(pa.array(["a grumble, a grumble. A grumble&&& (grumble)\ngrumble"]), 0))
+    assert asked.count(" grumble") == 1 and not [p for p in asked if p[-1] in ",.&)" and len(p) > 3]
+
+
 @pytest.mark.parametrize("width", [1, 7, 16, 17, 32])
 def test_packed_ids_open_anywhere(width):
     ids = np.random.default_rng(1).integers(0, 2**width, 1000).astype("<u4")
