@@ -2,8 +2,10 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ragline.operators import clustering as K
+from ragline.plans import jobs
 from ragline.plans import points as point_plans
 from ragline.plans import scoring
 
@@ -138,3 +140,18 @@ def test_sums_of_large_whole_numbers_are_exact(spark):
     points = spark.createDataFrame([([big + i],) for i in range(40)], "features array<bigint>").repartition(20)
     (row,) = K.cluster_totals(points, [K.Centroids.from_mapping({7: [0.0]})]).collect()
     assert (row.cluster_id, row.n, int(row.s0)) == (7, 40, 40 * big + 780)
+
+
+def test_snapshot_job_reads_its_points_once(spark, scratch):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(line):
+        read.add(1)
+        return line
+
+    rows = [(i, f"{i % 7}.5 {i % 5}.25 p") for i in range(300)]
+    lines = spark.createDataFrame(rows, "point_id long, line string").withColumn("line", counted.asNondeterministic()("line"))
+    seeds = spark.createDataFrame([(i, f"{i % 6} {i // 6} s") for i in range(30)], "line_no long, line string")
+    found = jobs.kmeans_snapshots(spark, lines, seeds, f"{scratch}/centres-", f"{scratch}/labels", updates=3)
+    assert found.count() == 300 and read.value == 300
