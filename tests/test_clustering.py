@@ -1,3 +1,5 @@
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -187,6 +189,24 @@ def test_a_tile_meets_only_centroids_that_can_be_nearest():
     assert np.median(about[:, 2]) < 0.2
 
 
+@pytest.mark.parametrize("kind", ["double", "bigint"])
+def test_points_are_labelled_twice_where_they_are_held(spark, kind, monkeypatch):
+    points = np.random.default_rng(6).integers(-50, 50, (700, 2))
+    df = spark.createDataFrame([(p,) for p in points.tolist()], "features array<bigint>").selectExpr(f"cast(features AS array<{kind}>) features")
+    old = K.Centroids((1, 4, 6), np.array([[-20.0, 0.0], [20.0, 5.0], [900.0, 0.0]]))
+    new = K.Centroids((4, 7), np.array([[1.0, 30.0], [0.5, -30.0]]))
+    own = [np.array(c.ids)[((points[:, None] - c.matrix) ** 2).sum(axis=2).argmin(axis=1)] for c in (old, new)]
+    expected = Counter(zip(*(o.tolist() for o in own)))
+    for held in (df, K.pack_points(df, 2)):
+        assert {(r.old, r.new): r.n for r in K.label_changes(held, old, new).collect()} == expected
+    # A refresh gives no row of its own to any point, and accepts whole numbers next to others.
+    monkeypatch.setattr(K, "assign_nearest", None)
+    later = spark.createDataFrame([([2.5, 30.0],)], "features array<double>")
+    first, second, counts = K.kmeans_refresh(df, later, K.Centroids(tuple(range(9)), points[:9].astype(float)), updates=2)
+    assert sum(c["old_n"] for c in counts.values()) == 700 and sum(c["new_n"] for c in counts.values()) == 701
+    assert sum(c["moved_out"] for c in counts.values()) == sum(c["moved_in"] for c in counts.values())
+
+
 @pytest.mark.parametrize("kind", ["double", "bigint"])
 def test_packed_points_add_up_like_rows(spark, kind):
     big = 2**53 if kind == "bigint" else 300
