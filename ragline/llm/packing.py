@@ -30,15 +30,22 @@ COMMON = 32
 KEY_TERMS, DOC_WINDOWS = 4, 1 << 20
 
 
+def term_counts(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ids of a document, ascending, and how often it has each; ids of two bytes are sorted faster."""
+    ids = np.sort(ids, kind="stable")
+    first = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
+    return ids[first], np.diff(first, append=len(ids))
+
+
 class ShardIndex:
     """Inverted index of a shard: for every id that occurs, the documents with it and their BM25 weights.
 
-    Ids in many documents have a row of weights for all documents instead, which are added up faster.
+    Ids in many documents are added up for all pairs of documents at once, by a product of matrices.
     """
 
     def __init__(self, documents: list[np.ndarray], idf: np.ndarray, mean_length: float):
         self.n, self.used = len(documents), np.zeros(len(documents), bool)
-        terms, uses = zip(*(np.unique(ids, return_counts=True) for ids in documents), strict=True)
+        terms, uses = zip(*map(term_counts, documents), strict=True)
         sizes = np.array([len(ids) for ids in documents])
         owner, term, tf = np.repeat(np.arange(self.n, dtype=np.int32), [len(t) for t in terms]), np.concatenate(terms), np.concatenate(uses)
         weight = idf[term] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * sizes[owner] / mean_length))
@@ -49,25 +56,26 @@ class ShardIndex:
         self.first, self.last = np.zeros(len(idf), np.int64), np.zeros(len(idf), np.int64)
         self.first[present], self.last[present] = first, np.append(first[1:], len(term))
         common = present[(self.last - self.first)[present] * COMMON >= self.n]
-        self.row, self.rows = np.full(len(idf), -1), np.zeros((len(common), self.n))
+        self.row, rows, has = np.full(len(idf), -1), np.zeros((len(common), self.n)), np.zeros((self.n, len(common)))
         self.row[common] = np.arange(len(common))
         held = self.row[term]
-        self.rows[held[held >= 0], owner[held >= 0]] = weight[held >= 0]
+        held, owner, weight = held[held >= 0], owner[held >= 0], weight[held >= 0]
+        rows[held, owner], has[owner, held] = weight, 1
+        self.common = has @ rows
 
     def scores(self, document: int) -> np.ndarray:
         """BM25 of every document for the ids of one of them."""
         terms = self.terms[document]
-        row = self.row[terms]
-        terms = terms[row < 0]
+        terms = terms[self.row[terms] < 0]
         first = self.first[terms]
         n = self.last[terms] - first
         at = np.repeat(first - (np.cumsum(n) - n), n) + np.arange(n.sum())
-        return np.bincount(self.owner[at], self.weight[at], self.n) + self.rows[row[row >= 0]].sum(axis=0)
+        return np.bincount(self.owner[at], self.weight[at], self.n) + self.common[document]
 
 
 def standing_out(ids: np.ndarray, idf: np.ndarray, rank: np.ndarray) -> list[int]:
     """Ranks of the terms of a document with the highest tf-idf, highest first; those of rank -1 don't count."""
-    terms, uses = np.unique(ids, return_counts=True)
+    terms, uses = term_counts(ids)
     ranks = rank[terms]
     weight, found = np.where(ranks >= 0, uses * idf[terms], -1.0), []
     # The first of equal ones is taken, which is the smallest id.
@@ -115,6 +123,10 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, window: int = 1
     at = F.col(place).cast("long") if place else F.lit(None).cast("long")
     source = docs.select(F.col("doc_id").cast("long"), at.alias("place"), F.col("text").cast("string"))
 
+    vocabulary = max(text_encoder(tokenizer).tokenizer.get_vocab_size(), end_id + 1)
+    # Ids are held in as few bytes as they need until they are packed.
+    kind = np.dtype("<u2" if vocabulary <= 1 << 16 else "<u4")
+
     def encode(batches):
         encoder = text_encoder(tokenizer)
         for batch in batches:
@@ -122,20 +134,23 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, window: int = 1
             for ids in encoder.column(batch.column(2), end_id):
                 rows, done = batch.slice(done, len(ids)), done + len(ids)
                 tokens = pc.divide(pc.binary_length(ids), 4)
-                yield pa.RecordBatch.from_arrays([*rows.columns[:2], tokens, ids.cast(pa.binary())], ["doc_id", "place", "doc_tokens", "ids"])
+                _, ends, data = ids.buffers()
+                ends = np.frombuffer(ends, np.int64) // 4 * kind.itemsize
+                short = pa.Array.from_buffers(
+                    pa.large_binary(), len(ids), [None, pa.py_buffer(ends), pa.py_buffer(np.frombuffer(data, "<u4").astype(kind))]
+                )
+                yield pa.RecordBatch.from_arrays([*rows.columns[:2], tokens, short.cast(pa.binary())], ["doc_id", "place", "doc_tokens", "ids"])
 
     encoded = stored(source.mapInArrow(encode, "doc_id long, place long, doc_tokens long, ids binary"), "encoded", compression="zstd")
     if not place:
         encoded = with_places(encoded.drop("place"))
 
-    vocabulary = max(text_encoder(tokenizer).tokenizer.get_vocab_size(), end_id + 1)
-
     def terms(batches):
         release_encoders()
         found, seen = np.zeros(vocabulary, np.int64), np.zeros(vocabulary, bool)
         for batch in batches:
             for ids in batch.column(0):
-                seen[np.frombuffer(ids.as_buffer(), "<u4")] = True
+                seen[np.frombuffer(ids.as_buffer(), kind)] = True
                 own = np.flatnonzero(seen)
                 found[own] += 1
                 seen[own] = False
@@ -155,7 +170,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, window: int = 1
 
     def key(column):
         release_encoders()
-        keys = [standing_out(np.frombuffer(ids.as_buffer(), "<u4"), idf, rank) for ids in column]
+        keys = [standing_out(np.frombuffer(ids.as_buffer(), kind), idf, rank) for ids in column]
         return pa.array(keys, pa.list_(pa.int64()))
 
     # The place splits documents with equal terms over tasks.
@@ -173,7 +188,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, window: int = 1
                 if room == window:
                     sequence = places[d] * DOC_WINDOWS + -(-start // window)
                 rows.append((
-                    names[d], start, length, documents[d][start : start + length].tobytes(), sizes[d],
+                    names[d], start, length, documents[d][start : start + length].astype("<u4").tobytes(), sizes[d],
                     sequence, window - room,
                 ))
                 room -= length
@@ -185,7 +200,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, window: int = 1
             for name, at, ids in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2), strict=True):
                 names.append(name)
                 places.append(at)
-                documents.append(np.frombuffer(ids.as_py(), "<u4"))
+                documents.append(np.frombuffer(ids.as_py(), kind))
                 total += len(documents[-1])
                 if len(names) >= SHARD_DOCS or total >= SHARD_IDS:
                     yield shard()

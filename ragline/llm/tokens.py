@@ -29,7 +29,7 @@ _KINDS = bytes(
 ) + bytes(128)
 # White space of more than one byte.
 _WIDE = re.compile(b"|".join(c.encode() for c in map(chr, range(128, 0x3001)) if re.match(f"[{SPACE}]", c)))
-# Pieces kept by one task; the table is emptied when it is full, which costs time only.
+# Pieces kept by one task; the half that was not used lately is let go of when they are as many, which costs time only.
 KEPT_PIECES = 700_000
 # Characters of the longest piece kept; text written without spaces seldom repeats a longer one.
 KEPT_LETTERS = 24
@@ -67,6 +67,7 @@ class TextEncoder:
         self.lower = self.tokenizer.normalizer is not None
         self.letters = _byte_letters()
         self.kept: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _word(self, word: str) -> bytes:
         """Ids of one run of letters, with or without a space before it."""
@@ -74,27 +75,28 @@ class TextEncoder:
         return array("I", [t.id for t in self.model.tokenize(raw)]).tobytes()
 
     def piece(self, piece: str) -> bytes:
-        """Ids of white space and what follows it; letters alone skip the pre-tokenizer."""
+        """Ids of white space and what follows it, which are kept if it is short."""
+        ids = self.older.get(piece) or self._new(piece)
+        if len(piece) <= KEPT_LETTERS:
+            if len(self.kept) >= KEPT_PIECES // 2:
+                self.older, self.kept = self.kept, {}
+            self.kept[piece] = ids
+        return ids
+
+    def _new(self, piece: str) -> bytes:
+        """Ids of a piece that is not kept; letters alone skip the pre-tokenizer."""
         word = piece[1:] if piece[0] == " " else piece
         if word.isalpha() and (not self.lower or word.isascii() or unicodedata.is_normalized("NFC", word)):
             if not self.lower:
-                ids = self._word(piece)
-            elif "Σ" not in word and "İ" not in word:
-                ids = self._word(word.lower())
-            else:
-                ids = self._whole(piece)
+                return self._word(piece)
+            if "Σ" not in word and "İ" not in word:
+                return self._word(word.lower())
         elif word[:1] == "\n" and word[1:].isalpha() and word is piece:
-            ids = self._part("\n") + self._part(word[1:])
+            return self._part("\n") + self._part(word[1:])
         elif (letters := word.rstrip(".,!?;:")).isalpha():
             cut = len(letters) - len(word)
-            ids = self._part(piece[:cut]) + self._part(piece[cut:])
-        else:
-            ids = self._whole(piece)
-        if len(piece) <= KEPT_LETTERS:
-            if len(self.kept) >= KEPT_PIECES:
-                self.kept.clear()
-            self.kept[piece] = ids
-        return ids
+            return self._part(piece[:cut]) + self._part(piece[cut:])
+        return self._whole(piece)
 
     def _part(self, piece: str) -> bytes:
         return self.kept.get(piece) or self.piece(piece)
@@ -127,16 +129,13 @@ class TextEncoder:
         numbered = pieces.dictionary_encode()
         get, piece = self.kept.get, self.piece
         found = [get(p) or piece(p) for p in numbered.dictionary.to_pylist()]
-        size = np.array([len(i) // 4 for i in found], np.int64)
-        number = numbered.indices.to_numpy()
-        sizes = size[number]
-        before = np.append(0, np.cumsum(sizes))
-        place = np.repeat((np.cumsum(size) - size)[number] - before[:-1], sizes) + np.arange(before[-1])
-        ends = before[np.searchsorted(starts, at)]
-        ids = np.insert(np.frombuffer(b"".join(found), "<u4")[place], ends[1:], end_id)
-        return pa.Array.from_buffers(
-            pa.large_binary(), len(at) - 1, [None, pa.py_buffer(4 * (ends + np.arange(len(at)))), pa.py_buffer(ids)]
-        )
+        # The end of a text is one more piece.
+        found.append(array("I", [end_id]).tobytes())
+        after = np.searchsorted(starts, at[1:])
+        order = np.insert(numbered.indices.to_numpy(), after, len(found) - 1)
+        ids = pa.array(found, pa.large_binary()).take(pa.array(order))
+        edges = np.frombuffer(ids.buffers()[1], np.int64)[np.append(0, after + np.arange(1, len(at)))]
+        return pa.Array.from_buffers(pa.large_binary(), len(at) - 1, [None, pa.py_buffer(edges), ids.buffers()[2]])
 
 
 def piece_starts(data: pa.Buffer, at: np.ndarray) -> np.ndarray:

@@ -44,6 +44,17 @@ def test_a_new_word_is_encoded_once_whatever_sign_follows(vocabularies, monkeypa
     assert asked.count(" grumble") == 1 and not [p for p in asked if p[-1] in ",.&)" and len(p) > 3]
 
 
+def test_words_in_use_stay_known_when_many_others_come(vocabularies, monkeypatch):
+    monkeypatch.setattr(tokens, "KEPT_PIECES", 40)
+    encode, asked = TextEncoder(f"{vocabularies}/byte_bpe_50k.json"), []
+    word = encode._word
+    monkeypatch.setattr(encode, "_word", lambda w: asked.append(w) or word(w))
+    # Made-up words, ten new ones in each text.
+    for i in range(0, 300, 10):
+        list(encode.column(pa.array([" grumble" + "".join(f" x{'abcdefghij'[n // 100]}{'abcdefghij'[n // 10 % 10]}{'abcdefghij'[n % 10]}" for n in range(i, i + 10))]), 0))
+    assert asked.count(" grumble") == 1 and len(encode.kept) + len(encode.older) <= 40
+
+
 @pytest.mark.parametrize("width", [1, 7, 16, 17, 32])
 def test_packed_ids_open_anywhere(width):
     ids = np.random.default_rng(1).integers(0, 2**width, 1000).astype("<u4")
